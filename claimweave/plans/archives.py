@@ -50,3 +50,45 @@ def archive_tfidf(spark: SparkSession, folder: str) -> DataFrame:
     docs, _ = archive_documents(spark, folder)
     weights, _ = weights_of(docs, RECORD_KEYS, ["record_name"])
     return weights.select(*RECORD_KEYS, "record_name", "term", "tf", "tfidf")
+
+
+# DuckDB statements of the same results over a view named patent_archives.
+# The delimiter is matched as a literal string; pieces are numbered from 0.
+_PIECES_SQL = """
+  SELECT file_name, content,
+         string_split(content, '<?xml version="1.0" encoding="UTF-8"?>') AS pieces,
+         list_filter(string_split(content, '<?xml version="1.0" encoding="UTF-8"?>'),
+                     lambda p: length(p) > 0) AS records
+  FROM patent_archives
+"""
+
+ARCHIVE_RECORDS_SQL = """
+SELECT file_name AS source_file, CAST(i - 1 AS INTEGER) AS record_index, records[i] AS xml
+FROM (""" + _PIECES_SQL + """) a, range(1, len(records) + 1) r(i)
+"""
+
+SPLIT_ARCHIVES_SQL = """
+SELECT file_name AS source_file, CAST(i - 1 AS INTEGER) AS record_index,
+       file_name || CAST(i - 1 AS VARCHAR) || '.xml' AS record_name, records[i] AS xml
+FROM (""" + _PIECES_SQL + """) a, range(1, len(records) + 1) r(i)
+WHERE regexp_matches(file_name, '.xml')
+"""
+
+LIST_ARCHIVE_FILES_SQL = """
+SELECT file_name AS source_file, CAST(strlen(content) AS BIGINT) AS length
+FROM patent_archives WHERE regexp_matches(file_name, '.xml')
+"""
+
+ARCHIVE_SPLIT_STATS_SQL = """
+SELECT file_name AS source_file,
+       CAST(len(pieces) - 1 AS BIGINT) AS n_delimiters,
+       CAST(len(records) AS BIGINT) AS n_records,
+       CAST(len(pieces) - len(records) AS BIGINT) AS n_empty_dropped,
+       CAST(len(list_filter(records, lambda p: length(trim(p, {WS})) = 0)) AS BIGINT) AS n_blank_records,
+       (length(content) > 0 AND NOT starts_with(content, '<?xml version="1.0" encoding="UTF-8"?>')) AS has_preamble
+FROM (""" + _PIECES_SQL + ")"
+
+
+def sql(statement: str) -> str:
+    """Fill the white-space placeholder of a ``*_SQL`` statement."""
+    return statement.replace("{WS}", "'" + T.WHITESPACE + "'")

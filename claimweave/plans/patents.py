@@ -112,3 +112,14 @@ def top_terms_per_patent(spark: SparkSession, folder: str, k: int = 10) -> DataF
 def preview_tfidf(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
     """The first ``n`` weight rows by file, then term (a top-n, planned as such)."""
     return patent_tfidf(spark, folder).orderBy("source_file", "term").limit(n)
+
+
+# DuckDB statements of the same results over a view named patent_files.
+READ_PATENT_FILES_SQL = "SELECT source_file, modified_at, xml FROM patent_files WHERE length(xml) > 0"
+
+DUPLICATE_PATENT_FILES_SQL = """
+WITH g AS (SELECT xml, min(source_file) AS canonical_file, count(*) AS group_size
+           FROM patent_files WHERE xml <> '' GROUP BY xml HAVING count(*) >= 2)
+SELECT f.source_file AS duplicate_file, g.canonical_file, g.group_size
+FROM patent_files f JOIN g USING (xml) WHERE f.source_file <> g.canonical_file
+"""
