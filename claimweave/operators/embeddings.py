@@ -148,20 +148,25 @@ def resolve_requests(requests: DataFrame, vectors: DataFrame) -> DataFrame:
     return joined.select("request_id", "model", "word", "k", reason.alias("reason"))
 
 
-def answer_requests(resolved: DataFrame, vectors: DataFrame, approximate: bool = False, **search) -> DataFrame:
+def answer_requests(resolved: DataFrame, vectors: DataFrame, approximate: bool = False,
+                    keep_queries: bool = True, **search) -> DataFrame:
     """``(request_id, rank, word, similarity)`` for the answerable requests.
 
     Repeated (model, word) pairs are searched once with the largest k asked
     for (a partial aggregation, so a popular word is no hot spot); each request
-    then keeps its own first k answers.
+    then keeps its own first k answers.  The query vectors are kept for the
+    several passes of the search unless ``keep_queries`` is false (a caller
+    answering many small batches, which must not pile up cached tables).
     """
     ok = resolved.filter(F.col("reason").isNull())
     wanted = ok.groupBy(F.col("model").alias("part"), F.col("word").alias("qid")).agg(
         F.max("k").cast("int").alias("k"))
     table = vectors.select(F.col("model_name").alias("part"), F.col("word").alias("iid"),
                            F.col("vector").cast("array<double>").alias("ivec"))
-    queries = X.persisted(wanted.join(table.withColumnRenamed("iid", "qid").withColumnRenamed("ivec", "qvec"),
-                                      ["part", "qid"]).dropDuplicates(["part", "qid"]))
+    queries = wanted.join(table.withColumnRenamed("iid", "qid").withColumnRenamed("ivec", "qvec"),
+                          ["part", "qid"]).dropDuplicates(["part", "qid"])
+    if keep_queries:
+        queries = X.persisted(queries)
     items = table.join(wanted.select("part").distinct(), "part", "left_semi")
     search_fn = N.approx_neighbors if approximate else N.exact_neighbors
     found = search_fn(queries, items, **search)

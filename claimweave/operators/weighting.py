@@ -86,7 +86,11 @@ def vocabulary(tf_rows: DataFrame, cap: int | None = DEFAULT_VOCAB_SIZE) -> Data
     order of UTF-8, which is code-point order); ``term_index`` is the 0-based
     rank.  Only terms tied with or above the cut-off count are sorted.
     """
-    stats = term_statistics(tf_rows)
+    return capped_vocabulary(term_statistics(tf_rows), cap)
+
+
+def capped_vocabulary(stats: DataFrame, cap: int | None = DEFAULT_VOCAB_SIZE) -> DataFrame:
+    """:func:`vocabulary` from already aggregated ``(term, term_count, doc_freq)``."""
     if cap is not None:
         stats = stats.filter(F.col("term_count") >= count_cutoff(stats, cap))
     indexed = global_index(stats, [F.desc("term_count"), F.asc("term")], "term_index")
