@@ -91,6 +91,7 @@ def batch_synonyms(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unanswered_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """``(request_id, reason)`` of the requests :func:`batch_synonyms` cannot answer."""
     vectors = word_vectors(spark, folder)
     return E.unanswered(E.resolve_requests(synonym_requests(spark, folder), vectors))
 
@@ -149,6 +150,20 @@ FROM r JOIN numbered n ON n.model = r.model AND n.word = r.word AND n.rank <= r.
 WHERE r.k > 0
 """
 
+UNANSWERED_REQUESTS_SQL = """
+WITH r AS (SELECT request_id, coalesce(model_name, (SELECT max(model_name) FROM word_vectors)) AS model,
+                  word, coalesce(k, 5) AS k FROM synonym_requests)
+SELECT request_id,
+       CASE WHEN word IS NULL THEN 'null word'
+            WHEN model NOT IN (SELECT model_name FROM word_vectors) OR model IS NULL THEN 'unknown model'
+            WHEN NOT EXISTS (SELECT 1 FROM word_vectors v WHERE v.model_name = r.model AND v.word = r.word)
+                 THEN 'unknown word'
+            WHEN k <= 0 THEN 'k not positive' END AS reason
+FROM r
+WHERE word IS NULL OR model IS NULL OR model NOT IN (SELECT model_name FROM word_vectors) OR k <= 0
+   OR NOT EXISTS (SELECT 1 FROM word_vectors v WHERE v.model_name = r.model AND v.word = r.word)
+"""
+
 MODEL_INVENTORY_SQL = """
 SELECT model_name,
        CASE WHEN regexp_matches(model_name, '^w2v_\\d{4}-\\d{2}-\\d{2}-\\d{2}\\.\\d{2}\\.\\d{2}$')
