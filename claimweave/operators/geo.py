@@ -20,6 +20,13 @@ COORD_TYPE = "array<struct<x:double,y:double>>"
 # segments of an aircraft are concatenated in order.
 TRACK_SEGMENT_SECONDS = 86_400
 
+# Shapes are collected in runs of this many sequence numbers before the runs
+# of a shape are concatenated in order.
+SHAPE_SEGMENT_VERTICES = 4096
+
+# Ordered tracks of other tables are sorted in runs of this many order values.
+ORDER_SEGMENT_WIDTH = 1 << 16
+
 
 def deduplicate_positions(positions: DataFrame) -> DataFrame:
     """One row per ``position_id``; repeated deliveries are identical rows."""
@@ -89,34 +96,48 @@ def flight_tracks(positions: DataFrame, segment_seconds: int = TRACK_SEGMENT_SEC
                          "first_at", "last_at", coords.alias("coords"))
 
 
-def ordered_tracks(points: DataFrame, key: str, order: str) -> DataFrame:
+def ordered_tracks(points: DataFrame, key: str, order: str, segment_width: int = ORDER_SEGMENT_WIDTH) -> DataFrame:
     """``(key, n_points, coords)``: the ``{x, y}`` of each key's rows ordered by ``order``.
 
     Rows with a null ``x`` or ``y`` are left out; repeated rows each count and
-    a null key forms its own group.
+    a null key forms its own group.  ``order`` is numeric: rows are sorted in
+    runs of ``segment_width`` order values first (in parallel, so a key with a
+    large share of the rows is spread over many tasks), then each key's sorted
+    runs are concatenated in order.
     """
     kept = points.filter(F.col("x").isNotNull() & F.col("y").isNotNull())
-    grouped = kept.groupBy(key).agg(
+    run = F.floor(F.col(order) / F.lit(segment_width))
+    runs = kept.groupBy(key, run.alias("_run")).agg(
         F.array_sort(F.collect_list(F.struct(F.col(order).alias("_o"), point("x", "y").alias("_p")))).alias("_pts"))
-    return grouped.select(key, F.size("_pts").cast("long").alias("n_points"),
-                          F.transform("_pts", lambda e: e["_p"]).alias("coords"))
+    grouped = runs.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("_run", "_pts"))).alias("_runs"))
+    pts = F.flatten(F.transform("_runs", lambda r: r["_pts"]))
+    return grouped.select(key, F.size(pts).cast("long").alias("n_points"),
+                          F.transform(pts, lambda e: e["_p"]).alias("coords"))
 
 
-def assemble_geometries(vertices: DataFrame) -> DataFrame:
+def assemble_geometries(vertices: DataFrame, segment_vertices: int = SHAPE_SEGMENT_VERTICES) -> DataFrame:
     """Each shape as an ordered coordinate list.
 
     Identical vertex rows count once and rows without both coordinates are
-    dropped, in the same aggregation: a set of ``(seq, x, y)`` structs per
-    ``(object_id, kind)``, sorted by seq, then x, then y.  Shapes left with no
-    vertex get an empty list.
+    dropped.  A shape's vertices are first collected as sets of ``(seq, x,
+    y)`` structs per run of ``segment_vertices`` sequence numbers (partial
+    aggregation, so repeats are dropped map-side and a huge shape is spread
+    over many tasks), sorted by seq, then x, then y; the sorted runs are then
+    concatenated in order.  Shapes left with no vertex get an empty list.
     """
     vertex = F.when(F.col("x").isNotNull() & F.col("y").isNotNull(), F.struct("seq", "x", "y"))
-    shapes = vertices.groupBy("object_id", "kind").agg(F.array_sort(F.collect_set(vertex)).alias("_v"))
+    run = F.floor(F.col("seq") / F.lit(segment_vertices))
+    runs = vertices.groupBy("object_id", "kind", run.alias("_run")).agg(
+        F.array_sort(F.collect_set(vertex)).alias("_v"))
+    shapes = runs.groupBy("object_id", "kind").agg(
+        F.array_sort(F.collect_list(F.struct("_run", "_v"))).alias("_runs"))
+    ordered = F.flatten(F.transform("_runs", lambda r: r["_v"]))
+    staged = shapes.select("object_id", "kind", ordered.alias("_v"))
     coords = F.transform("_v", lambda v: point(v["x"], v["y"]))
     n = F.size("_v")
     closed = (n >= 2) & (F.element_at("_v", 1)["x"] == F.element_at("_v", -1)["x"]) \
         & (F.element_at("_v", 1)["y"] == F.element_at("_v", -1)["y"])
-    return shapes.select("object_id", "kind", n.cast("int").alias("n_vertices"),
+    return staged.select("object_id", "kind", n.cast("int").alias("n_vertices"),
                          F.when(n >= 2, closed).otherwise(F.lit(False)).alias("closed"),
                          coords.cast(COORD_TYPE).alias("coords"))
 

@@ -9,7 +9,7 @@ from claimweave.operators import extraction as X
 from claimweave.plans.patents import weights_of
 from claimweave.session import read_table, spread
 from claimweave.sources import archives as A
-from claimweave.sources.files import list_archive_table
+from claimweave.sources.files import list_archive_table, name_matches
 
 RECORD_KEYS = ["source_file", "record_index"]
 
@@ -36,6 +36,18 @@ def split_archives(spark: SparkSession, folder: str) -> DataFrame:
     return A.split_archives(archives(spark, folder))
 
 
+def split_archive_folder(spark: SparkSession, glob: str, output: str, pattern: str = A.DEFAULT_NAME_PATTERN,
+                         delimiter: str = A.XML_DECLARATION) -> None:
+    """Split the archive files matching ``glob`` and store their named records at ``output``.
+
+    The files are cut at the delimiter by the text source itself, so one large
+    archive is read by many tasks; records whose file name does not match
+    ``pattern`` are dropped before anything is written.
+    """
+    records = A.read_archive_records(spark, glob, delimiter)
+    A.write_records(A.name_records(records.filter(name_matches("source_file", pattern))), output)
+
+
 def archive_documents(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """Strictly extracted records with their word tokens, and the quarantine."""
     records = A.spread_records(split_archives(spark, folder))
