@@ -126,21 +126,27 @@ def synonyms(vectors: DataFrame, word: str, k: int = DEFAULT_K, model: str | Non
     return scored.orderBy(F.desc("similarity"), F.asc("word")).limit(k)
 
 
-def resolve_requests(requests: DataFrame, vectors: DataFrame) -> DataFrame:
+def word_lookup(vectors: DataFrame) -> DataFrame:
+    """``(model, word)`` of every stored word, once: the table requests are resolved against."""
+    return vectors.select(F.col("model_name").alias("model"), "word").distinct()
+
+
+def resolve_requests(requests: DataFrame, vectors: DataFrame, lookup: DataFrame | None = None) -> DataFrame:
     """Requests with their model and k, and why any cannot be answered.
 
     ``(request_id, model, word, k, reason)``; ``reason`` is null for an
     answerable request.  A null model means the latest; a null k means 5.
     Only names are joined here, never vectors, so a popular word costs no
-    more than any other request.
+    more than any other request.  A caller resolving many batches against the
+    same vectors passes a kept :func:`word_lookup` as ``lookup``.
     """
-    latest = vectors.agg(F.max("model_name")).scalar()
-    models = vectors.select(F.col("model_name").alias("model")).distinct().withColumn("_known", F.lit(True))
-    lookup = (vectors.select(F.col("model_name").alias("model"), "word").distinct()
-              .withColumn("_found", F.lit(True)))
+    lookup = word_lookup(vectors) if lookup is None else lookup
+    latest = lookup.agg(F.max("model")).scalar()
+    models = lookup.select("model").distinct().withColumn("_known", F.lit(True))
+    found = lookup.withColumn("_found", F.lit(True))
     r = requests.select("request_id", F.coalesce("model_name", latest).alias("model"), "word",
                         F.coalesce("k", F.lit(DEFAULT_K)).alias("k"))
-    joined = r.join(models, "model", "left").join(lookup, ["model", "word"], "left")
+    joined = r.join(models, "model", "left").join(found, ["model", "word"], "left")
     reason = (F.when(F.col("word").isNull(), "null word")
               .when(F.col("_known").isNull(), "unknown model")
               .when(F.col("_found").isNull(), "unknown word")

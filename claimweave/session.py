@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,9 +36,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
     Taken from ``spark.checkpoint.dir``; a cluster names a folder every
-    executor can reach there.  The operators never pick a folder themselves.
+    executor can reach there.  Only a local-mode session without the setting
+    gets a fresh local folder; on a cluster the setting is required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        # In local mode this machine is the whole cluster, so a fresh local
+        # folder is shared by every task.
+        root = tempfile.mkdtemp(prefix="claimweave-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder there")
     if spark.sparkContext.getCheckpointDir() is None:

@@ -1,12 +1,13 @@
 """Synonym requests answered as they arrive, exactly once each.
 
 Requests stream in; the word vectors are a static table.  Each micro-batch
-resolves its requests (model, k, whether the word is known), answers the
-answerable ones with the blocked exact neighbour search, and writes the
-answers and the unanswered requests as partition ``batch=<id>`` of two
-tables.  A replayed batch replaces its own partitions, and the checkpoint
-says which request files each batch took, so no request is answered twice or
-lost across stops and restarts.
+resolves its requests (model, k, whether the word is known, against a word
+list kept once for the whole run), answers the answerable ones with the
+blocked exact neighbour search, and writes the answers and the unanswered
+requests as partition ``batch=<id>`` of two tables.  A replayed batch
+replaces its own partitions, and the checkpoint says which request files
+each batch took, so no request is answered twice or lost across stops and
+restarts.
 """
 
 from __future__ import annotations
@@ -34,8 +35,10 @@ UNANSWERED_SCHEMA = T.StructType([T.StructField("request_id", T.LongType()),
 
 
 def _answerer(vectors: DataFrame, root: str):
+    lookup = X.persisted(E.word_lookup(vectors))
+
     def apply(requests: DataFrame, batch_id: int) -> None:
-        resolved = X.persisted(E.resolve_requests(requests, vectors))
+        resolved = X.persisted(E.resolve_requests(requests, vectors, lookup))
         try:
             answers = E.answer_requests(resolved, vectors, keep_queries=False)
             write_batch(answers, f"{root}/answers", batch_id)

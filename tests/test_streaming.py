@@ -63,3 +63,33 @@ def test_synonym_requests_answered_exactly_once(spark, scratch, batches):
     got = sorted((r["request_id"], r["rank"], r["word"]) for r in synonyms.answers(spark, output).collect())
     assert got == [(0, 1, "b"), (0, 2, "c"), (1, 1, "b"), (1, 2, "a"), (1, 3, "d"), (3, 1, "a")]
     assert [tuple(r) for r in synonyms.unanswered(spark, output).collect()] == [(2, "unknown word")]
+
+
+def patent_xml(number, claims):
+    return (f"<patent><country>US</country><doc-number>{number}</doc-number><claims>"
+            + "".join(f"<claim>{c}</claim>" for c in claims) + "</claims></patent>")
+
+
+def test_incremental_tfidf_equals_a_batch_run(spark, scratch):
+    from claimweave.functions import text as TX
+    from claimweave.operators import extraction as X
+    from claimweave.plans.patents import weights_of
+    from claimweave.streaming import weights
+
+    schema = "source_file string, modified_at timestamp, xml string"
+    # Made-up patent files; one is not XML and one has no words at all.
+    arrivals = [[("a.xml", T0, patent_xml(1, ["A pump and a valve.", "The pump."])),
+                 ("bad.xml", T0, "<patent><country>")],
+                [("b.xml", T0, patent_xml(2, ["A valve seal."])), ("c.xml", T0, patent_xml(3, ["123 ..."]))],
+                [("d.xml", T0, patent_xml(4, ["Seal ring, pump gear."]))]]
+    output = deliver(spark, arrivals, schema, scratch,
+                     lambda landing, out, cp: weights.start_incremental_tfidf(spark, landing, out, cp))
+    got = sorted(tuple(r) for r in weights.current_weights(spark, output).collect())
+    files = spark.createDataFrame([r for a in arrivals for r in a], schema)
+    good, _ = X.strict(X.parse_patents(files.select("source_file", "xml")))
+    docs = good.select("source_file", "patent_name", TX.word_tokens("patent_claims").alias("tokens"))
+    batch, _ = weights_of(docs, ["source_file"], ["patent_name"])
+    want = sorted(tuple(r) for r in batch.select("source_file", "patent_name", "term", "tf", "tfidf").collect())
+    assert [r[:4] for r in got] == [r[:4] for r in want]
+    assert all(abs(a[4] - b[4]) < 1e-12 for a, b in zip(got, want))
+    assert [r["source_file"] for r in weights.quarantined(spark, output).collect()] == ["bad.xml"]
