@@ -119,3 +119,16 @@ def test_inventory_and_vector_checks(spark):
     problems = E.vector_problems(table, expected_length=2)
     assert problems.filter(F.col("word") == "a").count() == 0
     assert problems.filter(F.col("word") == "c").count() >= 1
+
+
+def test_search_when_a_cell_holds_only_the_query(spark):
+    # Two far-apart pairs and a lone vector: with one centroid per group, the
+    # lone vector's cell has no other item.
+    rows = [("a", [1.0, 0.0]), ("b", [0.99, 0.01]), ("c", [0.0, 1.0]), ("d", [0.01, 0.99]), ("e", [-1.0, -1.0])]
+    queries, items = as_tables(spark, rows, 2)
+    for found in (N.exact_neighbors(queries, items, item_rows=1),
+                  N.approx_neighbors(queries, items, n_clusters=3, n_probe=1),
+                  N.approx_neighbors(queries, items, n_clusters=1, n_probe=1)):
+        got = found.collect()
+        assert all(r["iid"] != r["qid"] for r in got)
+        assert {r["qid"] for r in got} <= {w for w, _ in rows}
