@@ -54,6 +54,20 @@ def train_and_save(sentences: DataFrame, model_root: str, now: dt.datetime | Non
     return E.model_vectors(E.load_model(path))
 
 
+def embeddings_of_files(files: DataFrame, model_root: str) -> DataFrame:
+    """Train on the unfiltered claim tokens of a ``(source_file, xml)`` table
+    (tolerant extraction), save under ``model_root``, return the stored vectors."""
+    tol = X.tolerant(X.parse_patents(files.select("source_file", "xml")))
+    return train_and_save(tol.select("source_file", T.claim_tokens("patent_claims").alias("tokens")), model_root)
+
+
+def synonyms_from_model(spark: SparkSession, path: str, word: str, k: int = E.DEFAULT_K) -> DataFrame:
+    """``(word, similarity)``: the ``k`` nearest words of a model saved at ``path``."""
+    name = path.rstrip("/").rsplit("/", 1)[-1]
+    vectors = E.model_vectors(E.load_model(path)).select(F.lit(name).alias("model_name"), "word", "vector")
+    return E.synonyms(vectors, word, k, name)
+
+
 def train_claim_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return train_and_save(claim_sentences(spark, folder), scratch_path(spark, "models"))
 

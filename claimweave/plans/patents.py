@@ -68,15 +68,30 @@ def claim_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return tol.select("source_file", T.claim_tokens("patent_claims").alias("tokens"))
 
 
-def strict_documents(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """``(source_file, patent_name, tokens)`` of strictly extracted files, kept
-    for reuse, and the quarantine ``(source_file, reason)``."""
-    good, bad = X.strict(parsed_files(spark, folder))
+def documents_of_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(source_file, patent_name, tokens)`` of the strictly extracted files of
+    any ``(source_file, xml)`` table, kept for reuse, and the quarantine
+    ``(source_file, reason)``.  ``files`` may come from a table or from
+    :func:`claimweave.sources.files.read_patent_folder`."""
+    good, bad = X.strict(X.parse_patents(files.select("source_file", "xml")))
     docs = X.persisted(good.select("source_file", "patent_name",
                                    T.word_tokens("patent_claims").alias("tokens")))
     return docs, bad
 
 
+def strict_documents(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """:func:`documents_of_files` over the patent file table in ``folder``."""
+    return documents_of_files(spread(patent_files(spark, folder).select("source_file", "xml")))
+
+
+def tfidf_of_files(files: DataFrame) -> DataFrame:
+    """``(source_file, patent_name, term, tf, tfidf)`` of a ``(source_file, xml)`` table:
+    strict extraction, clean word tokens, capped vocabulary, raw-count TF-IDF."""
+    docs, _ = documents_of_files(files)
+    weights, _ = weights_of(docs, KEYS, ["patent_name"])
+    return weights.select("source_file", "patent_name", "term", "tf", "tfidf")
+
+
 def weights_of(docs: DataFrame, keys: list[str], names: list[str]) -> tuple[DataFrame, DataFrame]:
     """TF-IDF rows and the vocabulary (with idf) of a tokenized document table."""
     rows = W.term_frequencies(docs, keys + names)
@@ -86,9 +101,7 @@ def weights_of(docs: DataFrame, keys: list[str], names: list[str]) -> tuple[Data
 
 
 def patent_tfidf(spark: SparkSession, folder: str) -> DataFrame:
-    docs, _ = strict_documents(spark, folder)
-    weights, _ = weights_of(docs, KEYS, ["patent_name"])
-    return weights.select("source_file", "patent_name", "term", "tf", "tfidf")
+    return tfidf_of_files(spread(patent_files(spark, folder).select("source_file", "xml")))
 
 
 def patent_vocabulary(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ from claimweave.operators import neighbors as N
 
 
 def brute_force(queries, items, k):
-    """Every (query, item) pair scored in Python: the reference answer."""
+    """Every (query, item) pair scored in Python: the answer to compare with."""
     out = {}
     for qid, qv in queries:
         scored = [(-N.exact_cosine(np.array(qv), np.array(iv)), iid) for iid, iv in items if iid != qid]

@@ -56,3 +56,27 @@ def test_patent_folder_and_listing(spark, scratch):
     listed = sorted(r["source_file"] for r in FS.list_files(spark, folder).collect())
     # Spark's file sources skip zero-length files, so the listing does too.
     assert listed == ["p1.xml"]
+
+
+def test_folder_pipelines(spark, scratch):
+    from claimweave.plans import embeddings as EP
+    from claimweave.plans import patents as PP
+
+    folder = f"{scratch}/patents"
+    words = ["pump", "valve", "seal", "ring", "gear", "shaft"]
+    # Made-up patent files: twelve with claims over a few words, one broken.
+    for i in range(12):
+        claims = " ".join(words[(i + j) % 6] for j in range(8))
+        write(folder, f"p{i:02d}.xml", f"<patent><country>US</country><doc-number>{i:04d}</doc-number>"
+                                       f"<claims><claim>A {claims}.</claim></claims></patent>")
+    write(folder, "broken.xml", "<patent><country>US")
+    files = FS.read_patent_folder(spark, f"{folder}/*")
+    weights = PP.tfidf_of_files(files)
+    assert weights.select("source_file").distinct().count() == 12
+    assert weights.filter("term = 'a'").count() == 0  # a stop word
+    vectors = EP.embeddings_of_files(files, f"{scratch}/models")
+    assert set(words) <= {r["word"] for r in vectors.collect()}
+    import glob
+    path = glob.glob(f"{scratch}/models/w2v_*")[0]
+    near = EP.synonyms_from_model(spark, path, "pump", 3).collect()
+    assert len(near) == 3 and all(r["word"] != "pump" for r in near)
