@@ -12,8 +12,7 @@ import datetime as dt
 import os
 
 from pyspark.ml.feature import Word2Vec, Word2VecModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -74,21 +73,20 @@ def document_vectors(docs: DataFrame, keys: list[str], vectors: DataFrame, token
     The sum of the vectors of all token occurrences found in ``vectors``,
     divided by the number of all tokens (unknown ones too); the zero vector
     when no token is known.  Tokens are counted within each document first,
-    so a frequent word contributes one row per document; the per-document sum
-    is Spark ML's ``Summarizer`` (a partial aggregation).
+    so a frequent word contributes one row per document.  The per-document
+    sum is one hash aggregation with a ``sum`` per dimension: fixed-width
+    buffers, combined map-side before the shuffle.
     """
-    dim = vectors.select(F.max(F.size("vector"))).scalar()
-    zero = F.array_repeat(F.lit(0.0), dim)
+    dim = vectors.select(F.max(F.size("vector"))).first()[0] or 0
     sized = docs.select(*keys, tokens, F.size(tokens).alias("_n"))
     counts = term_frequencies(sized, keys + ["_n"], tokens, keep_empty=True)
     table = vectors.select(F.col("word").alias("term"), F.col("vector").cast("array<double>").alias("_v"))
     joined = counts.join(table, "term", "left")
-    weighted = F.when(F.col("_v").isNotNull(), F.transform("_v", lambda x: x * F.col("tf"))).otherwise(zero)
-    summed = (joined.select(*keys, "_n", array_to_vector(weighted).alias("_w"))
-              .groupBy(*keys, "_n").agg(Summarizer.sum(F.col("_w")).alias("_sum")))
-    total = vector_to_array("_sum")
-    return summed.select(*keys, F.when(F.col("_n") > 0, F.transform(total, lambda x: x / F.col("_n")))
-                         .otherwise(zero).alias("vector"))
+    sums = [F.sum(F.coalesce(F.col("_v")[i] * F.col("tf"), F.lit(0.0))).alias(f"_s{i}") for i in range(dim)]
+    summed = joined.groupBy(*keys, "_n").agg(*sums) if dim else joined.select(*keys, "_n").distinct()
+    mean = F.array(*[F.col(f"_s{i}") / F.col("_n") for i in range(dim)]).cast("array<double>")
+    zero = F.array_repeat(F.lit(0.0), dim)
+    return summed.select(*keys, F.when(F.col("_n") > 0, mean).otherwise(zero).alias("vector"))
 
 
 def cosine(a: Column, b: Column) -> Column:
