@@ -71,3 +71,23 @@ def test_strict_and_tolerant_on_a_table(spark):
 def test_extraction_undoes_wrapping(text):
     escaped = text.replace("&", "&amp;").replace("<", "&lt;").replace(">", "&gt;")
     assert fields(patent(claims=(escaped,)))[2] == text.replace("\r\n", "\n")
+
+
+def test_name_collisions_and_duplicates(spark):
+    same = patent(number="7")
+    rows = [("b.xml", same), ("a.xml", same), ("c.xml", patent(number="7", claims=("Other.",))),
+            ("d.xml", patent(number="8")), ("e.xml", patent(country=None)), ("f.xml", patent(country=None))]
+    files = spark.createDataFrame(rows, "source_file string, xml string")
+    named = X.tolerant(X.parse_patents(files, keep=("xml",)), keep=("xml",))
+    got = [r.asDict() for r in X.name_collisions(named).collect()]
+    assert got == [{"patent_name": "US7", "n_files": 3, "n_distinct_xml": 2, "files": ["a.xml", "b.xml", "c.xml"]}]
+    dups = sorted(tuple(r) for r in X.duplicate_files(files).collect())
+    assert dups == [("b.xml", "a.xml", 2), ("f.xml", "e.xml", 2)]
+
+
+def test_outcome_counts(spark):
+    rows = [("a", patent()), ("b", patent(country=None)), ("c", "oops"), ("d", ""), ("e", patent(claims=()))]
+    parsed = X.parse_patents(spark.createDataFrame(rows, "source_file string, xml string"))
+    got = {r["outcome"]: (r["n_files"], r["share"]) for r in X.outcome_counts(parsed).collect()}
+    assert got == {"ok": (1, 0.2), "no_name": (1, 0.2), "not_xml": (1, 0.2), "empty": (1, 0.2),
+                   "no_claims": (1, 0.2)}

@@ -63,3 +63,12 @@ def test_results_ignore_partitioning(spark, corpus):
     one, _ = ours(corpus.coalesce(1))
     many, _ = ours(corpus.repartition(5))
     assert one == many
+
+
+def test_top_terms_rank_by_weight_then_term(spark, corpus):
+    rows = W.term_frequencies(corpus, ["doc_id"])
+    vocab = W.with_idf(W.vocabulary(rows), W.document_count(corpus))
+    top = W.top_terms(W.tfidf(rows, vocab, ["doc_id"]), ["doc_id"], k=1).collect()
+    best = {r["doc_id"]: r["term"] for r in top}
+    assert best[4] == "seal" and best[1] == "pump"
+    assert all(r["rank"] == 1 for r in top)
