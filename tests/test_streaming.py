@@ -93,3 +93,33 @@ def test_incremental_tfidf_equals_a_batch_run(spark, scratch):
     assert [r[:4] for r in got] == [r[:4] for r in want]
     assert all(abs(a[4] - b[4]) < 1e-12 for a, b in zip(got, want))
     assert [r["source_file"] for r in weights.quarantined(spark, output).collect()] == ["bad.xml"]
+
+
+def test_replayed_batch_is_written_once(spark, scratch):
+    from claimweave.streaming.common import read_batches, write_batch
+
+    schema = "request_id long, reason string"
+    first = spark.createDataFrame([(1, "a"), (2, "b")], schema)
+    write_batch(first, f"{scratch}/t", 0)
+    write_batch(spark.createDataFrame([(3, "c")], schema), f"{scratch}/t", 1)
+    write_batch(first, f"{scratch}/t", 0)  # the same batch again, as after a failure
+    got = sorted(tuple(r) for r in read_batches(spark, f"{scratch}/t", first.schema).collect())
+    assert got == [(1, "a"), (2, "b"), (3, "c")]
+    upto = sorted(tuple(r) for r in read_batches(spark, f"{scratch}/t", first.schema, upto=0).collect())
+    assert upto == [(1, "a"), (2, "b")]
+
+
+def test_patent_extraction_stream_keeps_bad_files(spark, scratch):
+    schema = "source_file string, modified_at timestamp, xml string"
+    good = ("<patent><country>US</country><doc-number>1</doc-number>"
+            "<claims><claim>A pump.</claim></claims></patent>")
+    # Made-up files; the second one is deliberately broken XML.
+    arrivals = [[("a.xml", T0, good)], [("b.xml", T0, "<patent><country>"), ("c.xml", T0, "")]]
+    output = deliver(spark, arrivals, schema, scratch,
+                     lambda landing, out, cp: records.start_patent_extraction(spark, landing, out, cp))
+    got = {r["source_file"]: r for r in records.read_appended(spark, output).collect()}
+    assert sorted(got) == ["a.xml", "b.xml", "c.xml"]
+    assert (got["a.xml"]["patent_name"], got["a.xml"]["patent_claims"], got["a.xml"]["error"]) == \
+        ("US1", "A pump.", None)
+    assert got["b.xml"]["patent_name"] == "" and got["b.xml"]["error"]
+    assert got["c.xml"]["error"]
