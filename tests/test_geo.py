@@ -58,3 +58,25 @@ def test_kind_closure_stops_on_cycles(spark):
     closure = {(r["ancestor"], r["kind"]): r["depth"] for r in G.kind_closure(kinds).collect()}
     assert closure[("Shape", "Square")] == 2
     assert closure[("A", "B")] == 1 and closure[("A", "A")] == 0
+
+
+def test_runs_are_concatenated_in_order(spark):
+    # Made-up points of one key spread over many runs of order values, shuffled.
+    import random
+
+    ids = list(range(0, 500, 3))
+    random.Random(1).shuffle(ids)
+    points = spark.createDataFrame([(7, i, float(i), float(-i)) for i in ids] + [(None, 1, 1.0, 1.0)],
+                                   "user_id long, event_id long, x double, y double").repartition(4)
+    tracks = {r["user_id"]: r for r in G.ordered_tracks(points, "user_id", "event_id", segment_width=16).collect()}
+    assert [p["x"] for p in tracks[7]["coords"]] == [float(i) for i in range(0, 500, 3)]
+    assert tracks[None]["n_points"] == 1
+
+    vertices = spark.createDataFrame(
+        [(1, "Polygon", s, float(s % 7), 0.0) for s in reversed(range(40))] + [(1, "Polygon", 0, 0.0, 0.0),
+                                                                              (2, "Point", 0, None, 1.0)],
+        "object_id long, kind string, seq int, x double, y double")
+    shapes = {r["object_id"]: r for r in G.assemble_geometries(vertices, segment_vertices=8).collect()}
+    assert [p["x"] for p in shapes[1]["coords"]] == [float(s % 7) for s in range(40)]
+    assert shapes[1]["n_vertices"] == 40
+    assert shapes[2]["n_vertices"] == 0 and shapes[2]["coords"] == [] and shapes[2]["closed"] is False
