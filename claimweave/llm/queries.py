@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimweave.llm import mixing, sharding, simhash
+from claimweave.llm import lines, mixing, repeats, sharding, simhash
 from claimweave.session import read_table
 
 SHARDS = 40
@@ -36,3 +36,14 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     mixed = mixing.mix_copies(read_table(spark, folder, "documents"))
     return mixed.select("doc_id", "size", "source_size", "target",
                         (F.col("copies") * F.col("size")).cast("long").alias("taken"))
+
+
+def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """``(doc_id, n_words, n_removed, kept_sha256)``: documents without passages that occur twice."""
+    cleaned = repeats.remove_repeats(read_table(spark, folder, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def near_lines_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """``(doc_id, n_lines, n_removed, text)``: documents without lines that nearly repeat an earlier one."""
+    return lines.remove_near_lines(read_table(spark, folder, "documents"))
