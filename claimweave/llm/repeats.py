@@ -133,10 +133,13 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     keyed = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(0)).alias("row_id"),
                         F.xxhash64(text).alias("row_hash"), text.alias("text"), F.col(id_col).alias("doc_id"))
     every = stored(_stretch_table(keyed.select("row_id", "row_hash", "text"), min_words, anchor_words), "stretches")
-    twice = every.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("anchor")
+    # Counts are stored before they are joined: a join of two plain tables can split a frequent key.
+    twice = stored(every.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("anchor"),
+                   "shared-anchors")
     shared = stored(every.join(twice, "anchor"), "shared-stretches")
-    kinds = shared.groupBy("anchor", "content").agg(
-        F.count(F.lit(1)).alias("n"), F.min(F.struct("row_id", "row_hash", "start", "windows")).alias("one"))
+    kinds = stored(shared.groupBy("anchor", "content").agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.struct("row_id", "row_hash", "start", "windows")).alias("one")),
+        "stretch-kinds")
     whole = (shared.join(kinds.filter("n > 1").select("anchor", "content"), ["anchor", "content"])
              .select("row_id", "row_hash", "start", "windows"))
     differing = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("k")).filter("k > 1").select("anchor")
@@ -147,8 +150,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     windows = _window_table(texts.join(compared, ["row_id", "row_hash"])
                             .select("row_id", "row_hash", "text", "spans"), min_words)
     windows = stored(windows, "windows")
-    again = windows.groupBy("first", "second").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    parts = (windows.join(again.select("first", "second"), ["first", "second"])
+    again = stored(windows.groupBy("first", "second").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+                   .select("first", "second"), "repeated-windows")
+    parts = (windows.join(again, ["first", "second"])
              .select("row_id", "row_hash", "start", F.lit(1).alias("windows")))
     spans = (whole.unionAll(parts).groupBy("row_id", "row_hash")
              .agg(F.collect_list(F.struct("start", "windows")).alias("spans")))
