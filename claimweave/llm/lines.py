@@ -47,27 +47,29 @@ def lookup_keys(line: Column, chars: Column, max_edits: int) -> Column:
             after = max_edits - number
             for shift in range(max(-number, shorter - after), min(number, shorter + after) + 1):
                 keys.append(F.xxhash64(F.lit(number), other, F.substring(line, start + shift, length)))
-    return F.array_distinct(F.array(*keys))
+    return F.array(*keys)
 
 
-def near_lines(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
-    """``(line_hash)`` of the lines that have an earlier line within ``max_edits`` edits.
+def near_pairs(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
+    """``(a, b)`` hashes of lines that share a segment and so may be within ``max_edits`` edits.
 
-    ``lines`` holds each different line once: ``(line_hash, first)`` where
-    ``first`` is a struct that orders lines and ends in the field ``line``.
-    Hashes only bring lines together; the texts decide.
+    ``lines`` holds ``(line_hash, line)``, each different line once.
     """
-    line, chars = F.col("first.line"), F.char_length("first.line")
+    line, chars = F.col("line"), F.char_length("line")
     registered = lines.select(F.explode(segment_keys(line, chars, max_edits)).alias("key"),
                               F.col("line_hash").alias("a"))
     looking = lines.select(F.explode(lookup_keys(line, chars, max_edits)).alias("key"),
                            F.col("line_hash").alias("b"))
-    met = registered.join(looking, "key").filter("a <> b").select("a", "b").distinct()
-    texts = lines.select("line_hash", "first")
-    pairs = (met.join(texts.toDF("a", "first_a"), "a").join(texts.toDF("b", "first_b"), "b")
-             .filter(F.levenshtein("first_a.line", "first_b.line", max_edits) >= 0))
-    later = F.when(F.col("first_a") > F.col("first_b"), F.col("a")).otherwise(F.col("b"))
-    return pairs.select(later.alias("line_hash")).distinct()
+    return registered.join(looking, "key").filter("a <> b").select("a", "b").distinct()
+
+
+def _texts_of(places: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add the column ``line`` to ``(line_hash, first)``, looking the lines up in the documents."""
+    by_row = (places.groupBy("first.row_id", "first.row_hash")
+              .agg(F.collect_list(F.struct("line_hash", "first")).alias("wanted")))
+    return (texts.join(by_row, ["row_id", "row_hash"])
+            .select(F.split("text", "\n", -1).alias("lines"), F.explode("wanted").alias("wanted"))
+            .select("wanted.*", F.element_at("lines", F.col("wanted.first.line_no") + 1).alias("line")))
 
 
 def remove_near_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_edits: int = MAX_EDITS,
@@ -79,28 +81,42 @@ def remove_near_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     (insertions, deletions, replacements) of one; earlier means a smaller id,
     then a place further up.  Shorter lines always stay.  A null text has no
     lines.  Rows equal in id and text count as one document.
+
+    Hashes only bring lines together; the texts decide.  The texts are
+    shuffled once, by document: every step that needs some lines looks them up
+    there, and the other tables hold hashes and places.
     """
     if max_edits < 0 or min_chars <= 2 * max_edits:
         raise ValueError("min_chars must be above twice max_edits, or segments can be empty")
-    text = F.col(text_col).cast("string")
-    keyed = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(0)).alias("row_id"),
-                        F.xxhash64(text).alias("row_hash"), F.col(id_col).alias("doc_id"), text.alias("text"))
+    text, number = F.col(text_col).cast("string"), F.col(id_col).cast("long")
+    # The lowest bit of row_hash tells a null id.
+    row_hash = F.xxhash64(text).bitwiseAND(F.lit(-2)).bitwiseOR(number.isNull().cast("long"))
+    keyed = docs.select(F.coalesce(number, F.lit(0)).alias("row_id"), row_hash.alias("row_hash"), text.alias("text"))
+    texts = keyed.repartition("row_id", "row_hash")
     every = (keyed.select("row_id", "row_hash", F.posexplode(F.split("text", "\n", -1)).alias("line_no", "line"))
              .filter(F.char_length("line") >= min_chars)
-             .withColumn("line_hash", F.xxhash64("line")).withColumn("check", F.xxhash64(F.lit(1), "line")))
-    place = ["row_id", "row_hash", "line_no", "check"]
-    near = near_lines(every.groupBy("line_hash").agg(F.min(F.struct(*place, "line")).alias("first")), max_edits)
-    firsts = every.groupBy("line_hash").agg(F.min(F.struct(*place)).alias("first"))
-    judged = firsts.join(near.withColumn("near", F.lit(True)), "line_hash", "left")
-    gone = (every.drop("line").join(judged, "line_hash")
-            .filter((F.col("check") == F.col("first.check"))
-                    & (F.col("near").isNotNull() | (F.struct(*place) > F.col("first"))))
+             .select("row_id", "row_hash", "line_no", F.xxhash64("line").alias("line_hash"),
+                     F.xxhash64(F.lit(1), "line").alias("check")))
+    place = F.struct("row_id", "row_hash", "line_no", "check")
+    firsts = every.groupBy("line_hash").agg(F.min(place).alias("first"))
+
+    met = near_pairs(_texts_of(firsts, texts).select("line_hash", "line"), max_edits)
+    either = met.select(F.explode(F.array("a", "b")).alias("line_hash")).distinct()
+    compared = _texts_of(firsts.join(either, "line_hash"), texts)
+    later = F.when(F.col("first_a") > F.col("first_b"), F.col("a")).otherwise(F.col("b"))
+    near = (met.join(compared.toDF("a", "first_a", "line_a"), "a").join(compared.toDF("b", "first_b", "line_b"), "b")
+            .filter(F.levenshtein("line_a", "line_b", max_edits) >= 0)
+            .select(later.alias("line_hash"), F.lit(True).alias("near")).distinct())
+
+    gone = (every.join(firsts.join(near, "line_hash", "left"), "line_hash")
+            .filter((F.col("check") == F.col("first.check")) & (F.col("near").isNotNull() | (place > F.col("first"))))
             .groupBy("row_id", "row_hash").agg(F.sort_array(F.collect_set("line_no")).alias("gone")))
-    # Lines between one removed line and the next stay.
-    rows = (keyed.join(gone, ["row_id", "row_hash"], "left")
-            .select("doc_id", F.split("text", "\n", -1).alias("lines"),
+    rows = (texts.join(gone, ["row_id", "row_hash"], "left")
+            .select(F.when(F.col("row_hash").bitwiseAND(F.lit(1)) == 0, F.col("row_id")).alias("doc_id"),
+                    F.split("text", "\n", -1).alias("lines"),
                     F.coalesce("gone", F.array().cast("array<int>")).alias("gone")))
     n_lines = F.greatest(F.size("lines"), F.lit(0))
+    # Lines between one removed line and the next stay.
     kept = F.flatten(F.zip_with(F.concat(F.array(F.lit(-1)), "gone"), F.concat("gone", F.array(n_lines)),
                                 lambda a, b: F.slice("lines", a + 2, b - a - 1)))
     return rows.select("doc_id", n_lines.alias("n_lines"), F.size("gone").alias("n_removed"),
