@@ -63,6 +63,13 @@ def near_pairs(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     return registered.join(looking, "key").filter("a <> b").select("a", "b").distinct()
 
 
+def _without(lines: Column | str, gone: Column | str) -> Column:
+    """The lines whose numbers, from 0, are not in the ascending array ``gone``."""
+    count, gone = F.greatest(F.size(lines), F.lit(0)), F.coalesce(gone, F.array().cast("array<int>"))
+    return F.flatten(F.zip_with(F.concat(F.array(F.lit(-1)), gone), F.concat(gone, F.array(count)),
+                                lambda a, b: F.slice(lines, a + 2, b - a - 1)))
+
+
 def _texts_of(places: DataFrame, texts: DataFrame) -> DataFrame:
     """Add the column ``line`` to ``(line_hash, first)``, looking the lines up in the documents."""
     by_row = (places.groupBy("first.row_id", "first.row_hash")
@@ -100,7 +107,13 @@ def remove_near_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     place = F.struct("row_id", "row_hash", "line_no", "check")
     firsts = every.groupBy("line_hash").agg(F.min(place).alias("first"))
 
-    met = near_pairs(_texts_of(firsts, texts).select("line_hash", "line"), max_edits)
+    placed = every.join(firsts, "line_hash").filter(F.col("check") == F.col("first.check"))
+    again = (placed.filter(place > F.col("first")).groupBy("row_id", "row_hash")
+             .agg(F.sort_array(F.collect_set("line_no")).alias("again")))
+    once = (texts.join(again, ["row_id", "row_hash"], "left").select(F.split("text", "\n", -1).alias("lines"), "again")
+            .select(F.explode(_without("lines", "again")).alias("line")).filter(F.char_length("line") >= min_chars))
+
+    met = near_pairs(once.select(F.xxhash64("line").alias("line_hash"), "line"), max_edits)
     either = met.select(F.explode(F.array("a", "b")).alias("line_hash")).distinct()
     compared = _texts_of(firsts.join(either, "line_hash"), texts)
     later = F.when(F.col("first_a") > F.col("first_b"), F.col("a")).otherwise(F.col("b"))
@@ -113,11 +126,7 @@ def remove_near_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             .groupBy("row_id", "row_hash").agg(F.sort_array(F.collect_set("line_no")).alias("gone")))
     rows = (texts.join(gone, ["row_id", "row_hash"], "left")
             .select(F.when(F.col("row_hash").bitwiseAND(F.lit(1)) == 0, F.col("row_id")).alias("doc_id"),
-                    F.split("text", "\n", -1).alias("lines"),
-                    F.coalesce("gone", F.array().cast("array<int>")).alias("gone")))
-    n_lines = F.greatest(F.size("lines"), F.lit(0))
-    # Lines between one removed line and the next stay.
-    kept = F.flatten(F.zip_with(F.concat(F.array(F.lit(-1)), "gone"), F.concat("gone", F.array(n_lines)),
-                                lambda a, b: F.slice("lines", a + 2, b - a - 1)))
-    return rows.select("doc_id", n_lines.alias("n_lines"), F.size("gone").alias("n_removed"),
-                       F.coalesce(F.array_join(kept, "\n"), F.lit("")).alias("text"))
+                    F.split("text", "\n", -1).alias("lines"), "gone"))
+    return rows.select("doc_id", F.greatest(F.size("lines"), F.lit(0)).alias("n_lines"),
+                       F.greatest(F.size("gone"), F.lit(0)).alias("n_removed"),
+                       F.coalesce(F.array_join(_without("lines", "gone"), "\n"), F.lit("")).alias("text"))
