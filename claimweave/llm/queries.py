@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimweave.llm import lines, mixing, repeats, sharding, simhash
+from claimweave.llm import decontaminate, lines, mixing, quality, repeats, sharding, simhash, toxicity
+from claimweave.llm.labelled import fold_of
 from claimweave.session import read_table
 
 SHARDS = 40
@@ -47,3 +48,31 @@ def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
 def near_lines_removed(spark: SparkSession, folder: str) -> DataFrame:
     """``(doc_id, n_lines, n_removed, text)``: documents without lines that nearly repeat an earlier one."""
     return lines.remove_near_lines(read_table(spark, folder, "documents"))
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """``(doc_id, item_id, first_word, edits, item_words)``: benchmark items found in documents."""
+    return decontaminate.find_items(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """``(doc_id, held_out, score, predicted)``: every document's toxicity.
+
+    A quarter of the documents is held out: their labels are not learned from,
+    so they show how well the scores hold.
+    """
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    held_out = fold_of("doc_id", 4) == 2
+    model = toxicity.learn(docs, labels.filter(~held_out))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score",
+        (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """``(doc_id, held_out, score, predicted)``: every document's quality, a third of them held out."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    held_out = fold_of("doc_id", 3) == 1
+    model = quality.learn(docs, labels.filter(~held_out))
+    return quality.score_quality(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
