@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimweave.llm import decontaminate, lines, mixing, quality, repeats, sharding, simhash, toxicity
+from claimweave.llm import decontaminate, lines, mixing, quality, repeats, sharding, simhash, surrogates, toxicity
 from claimweave.llm.labelled import fold_of
 from claimweave.session import read_table
 
@@ -76,3 +76,14 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = quality.learn(docs, labels.filter(~held_out))
     return quality.score_quality(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def personal_data_replaced(spark: SparkSession, folder: str) -> DataFrame:
+    """``(doc_id, n_entities, text)``: documents with surrogates for personal data.
+
+    The key is the session setting ``claimweave.surrogates.key``.  Without one
+    a fixed key is used: surrogates are then the same for everybody, which
+    suits trials but not secrets.
+    """
+    key = spark.conf.get("claimweave.surrogates.key", "claimweave")
+    return surrogates.replace_entities(read_table(spark, folder, "documents"), key)
