@@ -136,12 +136,9 @@ def replace_entities(docs: DataFrame, key: str, id_col: str = "doc_id", text_col
     rows = docs.select(F.col(id_col).alias("doc_id"), text.alias("text"))
     held = docs.select(row_hash.alias("row_hash"), F.explode(F.array_distinct(found)).alias("entity"))
     retried = checkpointed(assign_surrogates(held.select("entity").distinct(), key).filter("attempt > 0"))
-    if retried.isEmpty():
-        rows = rows.withColumn("special", F.lit(None).cast("map<string,string>"))
-    else:
-        special = (held.distinct().join(retried, "entity").groupBy("row_hash")
-                   .agg(F.map_from_entries(F.collect_list(F.struct("entity", "surrogate"))).alias("special")))
-        rows = rows.withColumn("row_hash", F.xxhash64("text")).join(special, "row_hash", "left").drop("row_hash")
+    special = (held.distinct().join(retried, "entity").groupBy("row_hash")
+               .agg(F.map_from_entries(F.collect_list(F.struct("entity", "surrogate"))).alias("special")))
+    rows = rows.withColumn("row_hash", F.xxhash64("text")).join(special, "row_hash", "left")
     rows = rows.withColumn("found", F.coalesce(
         F.when(F.col("text").rlike(_SIGN), F.regexp_extract_all("text", F.lit(ANY_ENTITY), F.lit(0))),
         F.array().cast("array<string>")))

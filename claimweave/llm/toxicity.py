@@ -146,7 +146,7 @@ def learn(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", id_col:
     lexicon = Model(learn_lexicon(sample), (0.0, 0.0, 0.0))
     points = np.array([tuple(r) for r in _scored(sample, "label", "int", lexicon).collect()]).reshape(-1, 3)
     if len(set(points[:, 0])) < 2:
-        return lexicon._replace(curve=(-4.0, 3.0, 0.0))
+        return lexicon._replace(curve=(-4.0, 5.0, 0.0))
     return lexicon._replace(curve=fit_curve(points[:, 1:], points[:, 0]))
 
 
