@@ -60,18 +60,18 @@ def parse_document(xml: str) -> ET.Element:
 
     Documents that contain an entity declaration get a first pass through
     expat that rejects external ones; ElementTree never resolves them, and it
-    reports the use of an undeclared entity as a parse error.
+    reports the use of an undeclared entity as a parse error.  The text is
+    decoded already, so an encoding that its declaration names does not matter.
     """
-    data = xml.encode("utf-8")
-    if b"<!ENTITY" in data:
+    if "<!ENTITY" in xml:
         checker = expat.ParserCreate()
         checker.EntityDeclHandler = _reject_external
         try:
-            checker.Parse(data, True)
+            checker.Parse(xml, True)
         except expat.ExpatError as exc:
             raise ET.ParseError(str(exc)) from None
     parser = ET.XMLParser()
-    parser.feed(data)
+    parser.feed(xml)
     return parser.close()
 
 

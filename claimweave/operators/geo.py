@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimweave.session import reliable_checkpoint
 from claimweave.functions.geo import mercator_x, mercator_y, placeable, point
 
 COORD_TYPE = "array<struct<x:double,y:double>>"
@@ -163,31 +164,27 @@ def select_by_kind(layer: DataFrame, kind: str) -> DataFrame:
     return layer.filter(F.col("kind") == F.lit(kind)).select(*LAYER_COLUMNS)
 
 
-def kind_closure(kinds: DataFrame, max_depth: int = 64) -> DataFrame:
-    """``(ancestor, kind, depth)``: every kind with every kind below it.
+def kind_closure(kinds: DataFrame) -> DataFrame:
+    """``(ancestor, kind, depth)``: every kind with every kind below it, at any depth.
 
-    Breadth-first over the parent links: each round joins the newest pairs to
-    the children of their kinds and keeps pairs not seen before, so every pair
-    appears once at its shortest depth and cycles end.  One round per level
-    of the hierarchy.
+    Each round joins the known pairs with themselves and so doubles the depth
+    that is covered; it ends when no new pair appears.  Every pair is kept
+    once at its shortest depth, so cycles end too.
     """
-    edges = (kinds.filter(F.col("parent").isNotNull())
-             .select(F.col("parent").alias("_parent"), F.col("kind").alias("_child")).distinct())
-    names = (kinds.select("kind").union(kinds.filter(F.col("parent").isNotNull()).select(F.col("parent").alias("kind")))
-             .distinct())
-    closure = names.select(F.col("kind").alias("ancestor"), "kind", F.lit(0).alias("depth")).cache()
-    frontier = closure
-    for depth in range(1, max_depth + 1):
-        step = (frontier.join(edges, frontier["kind"] == edges["_parent"])
-                .select("ancestor", F.col("_child").alias("kind"), F.lit(depth).alias("depth"))
-                .distinct()
-                .join(closure, ["ancestor", "kind"], "left_anti")
-                .cache())
-        if step.isEmpty():
-            break
-        closure = closure.unionByName(step).cache()
-        frontier = step
-    return closure
+    edges = kinds.filter(F.col("parent").isNotNull())
+    names = kinds.select("kind").union(edges.select("parent"))
+    known = (names.select(F.col("kind").alias("ancestor"), "kind", F.lit(0).alias("depth"))
+             .union(edges.select("parent", "kind", F.lit(1)))
+             .groupBy("ancestor", "kind").agg(F.min("depth").alias("depth")))
+    known = reliable_checkpoint(known)
+    while True:
+        below = known.toDF("_middle", "_below", "_depth")
+        wider = reliable_checkpoint(
+            known.join(below, known["kind"] == below["_middle"])
+            .groupBy("ancestor", F.col("_below").alias("kind")).agg(F.min(F.col("depth") + F.col("_depth")).alias("depth")))
+        if wider.count() == known.count():
+            return wider
+        known = wider
 
 
 def select_with_subtypes(layer: DataFrame, closure: DataFrame, kind: str) -> DataFrame:

@@ -13,7 +13,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from claimweave.sources.files import DEFAULT_NAME_PATTERN, name_matches
+from claimweave.sources.files import DEFAULT_NAME_PATTERN, RECORD_SCHEMA, name_matches
 from claimweave.functions.text import WHITESPACE
 
 # The declaration that opens every record of an archive, matched exactly:
@@ -91,22 +91,23 @@ def spread_records(records: DataFrame, partitions: int | None = None) -> DataFra
     return records.repartition(n, "source_file", "record_index")
 
 
-def write_records(records: DataFrame, path: str) -> None:
-    """Store named records as Parquet, replacing records of the same name.
+def write_records(records: DataFrame, path: str, records_per_task: int = 10_000) -> None:
+    """Store named records as Parquet, replacing what is stored of the same archives.
 
-    The record table is keyed by ``record_name``: names written again replace
-    the stored rows (dynamic partition overwrite on a hash bucket of the
-    name), so a rerun never adds copies and leaves other records in place.
+    Each archive has its own partition, overwritten when it is split again:
+    a rerun adds no copies and other archives' records stay.  Records are
+    keyed by archive and index, so archives that produce the same
+    ``record_name`` keep theirs apart.  Long archives are written by several
+    tasks.
     """
-    bucketed = records.withColumn("name_bucket", F.pmod(F.xxhash64("record_name"), F.lit(64)))
-    (bucketed.repartition("name_bucket").write
+    (records.repartition("source_file", F.floor(F.col("record_index") / records_per_task)).write
      .mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("name_bucket").parquet(path))
+     .partitionBy("source_file").parquet(path))
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """Read a stored record table back as ``(source_file, record_index, record_name, xml)``."""
-    return spark.read.parquet(path).select("source_file", "record_index", "record_name", "xml")
+    return spark.read.schema(RECORD_SCHEMA).parquet(path).select("source_file", "record_index", "record_name", "xml")
 
 
 def read_archive_records(spark: SparkSession, glob: str, delimiter: str = XML_DECLARATION) -> DataFrame:

@@ -50,3 +50,16 @@ def test_splitting_undoes_joining(spark, records):
     content = "".join(DECL + r for r in records)
     got = split(spark, [("f.xml", None, content)])
     assert [r[3] for r in sorted(got, key=lambda r: r[1])] == [r for r in records if r]
+
+
+def test_storing_other_archives_keeps_earlier_records(spark, scratch):
+    def store(name, *records):
+        df = spark.createDataFrame([(name, None, "".join(DECL + r for r in records))],
+                                   "file_name string, modified_at timestamp, content string")
+        A.write_records(A.split_archives(df), f"{scratch}/records")
+
+    store("a.xml", *(f"<a>{i}</a>" for i in range(100)))
+    store("b.xml", "<b/>")
+    store("a.xml", *(f"<a>{i}</a>" for i in range(100)))
+    names = [r["record_name"] for r in A.read_records(spark, f"{scratch}/records").collect()]
+    assert len(names) == len(set(names)) == 101

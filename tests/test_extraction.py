@@ -91,3 +91,12 @@ def test_outcome_counts(spark):
     got = {r["outcome"]: (r["n_files"], r["share"]) for r in X.outcome_counts(parsed).collect()}
     assert got == {"ok": (1, 0.2), "no_name": (1, 0.2), "not_xml": (1, 0.2), "empty": (1, 0.2),
                    "no_claims": (1, 0.2)}
+
+
+def test_declared_encodings_do_not_matter_for_decoded_text():
+    from claimweave.functions.xml import extract_one
+
+    for encoding in ("ISO-8859-1", "UTF-16", "Shift_JIS", "no-such-encoding"):
+        xml = (f'<?xml version="1.0" encoding="{encoding}"?><p><country>DE</country><doc-number>1</doc-number>'
+               "<claim>für</claim></p>")
+        assert extract_one(xml)[:2] == ("ok", "DE1") and extract_one(xml)[3] == "für"

@@ -80,3 +80,10 @@ def test_runs_are_concatenated_in_order(spark):
     assert [p["x"] for p in shapes[1]["coords"]] == [float(s % 7) for s in range(40)]
     assert shapes[1]["n_vertices"] == 40
     assert shapes[2]["n_vertices"] == 0 and shapes[2]["coords"] == [] and shapes[2]["closed"] is False
+
+
+def test_hierarchies_of_any_depth_are_followed(spark):
+    from claimweave.operators.geo import kind_closure
+
+    kinds = spark.createDataFrame([(f"k{i}", f"k{i - 1}" if i else None) for i in range(70)], "kind string, parent string")
+    assert kind_closure(kinds).filter("ancestor = 'k0'").agg({"depth": "max"}).first()[0] == 69
