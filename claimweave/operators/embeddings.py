@@ -72,7 +72,8 @@ def document_vectors(docs: DataFrame, keys: list[str], vectors: DataFrame, token
 
     The sum of the vectors of all token occurrences found in ``vectors``,
     divided by the number of all tokens (unknown ones too); the zero vector
-    when no token is known.  Tokens are counted within each document first,
+    when no token is known; a vector shorter than the longest counts as ending
+    in zeros.  Tokens are counted within each document first,
     so a frequent word contributes one row per document.  The per-document
     sum is one hash aggregation with a ``sum`` per dimension: fixed-width
     buffers, combined map-side before the shuffle.
@@ -82,7 +83,7 @@ def document_vectors(docs: DataFrame, keys: list[str], vectors: DataFrame, token
     counts = term_frequencies(sized, keys + ["_n"], tokens, keep_empty=True)
     table = vectors.select(F.col("word").alias("term"), F.col("vector").cast("array<double>").alias("_v"))
     joined = counts.join(table, "term", "left")
-    sums = [F.sum(F.coalesce(F.col("_v")[i] * F.col("tf"), F.lit(0.0))).alias(f"_s{i}") for i in range(dim)]
+    sums = [F.sum(F.coalesce(F.get("_v", F.lit(i)) * F.col("tf"), F.lit(0.0))).alias(f"_s{i}") for i in range(dim)]
     summed = joined.groupBy(*keys, "_n").agg(*sums) if dim else joined.select(*keys, "_n").distinct()
     mean = F.array(*[F.col(f"_s{i}") / F.col("_n") for i in range(dim)]).cast("array<double>")
     zero = F.array_repeat(F.lit(0.0), dim)
@@ -187,14 +188,42 @@ def unanswered(resolved: DataFrame) -> DataFrame:
     return resolved.filter(F.col("reason").isNotNull()).select("request_id", "reason")
 
 
+def compare_latest_models(vectors: DataFrame, k: int = DEFAULT_K) -> DataFrame:
+    """``(word, old_synonyms, new_synonyms, n_shared)`` for the words of both latest models.
+
+    The lists hold a word's ``k`` nearest other words in each model, nearest
+    first; ``n_shared`` counts the words in both.  Similarities are compared
+    to 9 decimals, ties go by word.  With fewer than two models there are no rows.
+    """
+    names = [r[0] for r in vectors.select("model_name").distinct().orderBy(F.desc("model_name")).limit(2).collect()]
+    new, old = (names + [None, None])[:2]
+    items = X.persisted(vectors.filter(F.col("model_name").isin(new, old)).dropDuplicates(["model_name", "word"])
+                        .select(F.col("model_name").alias("part"), F.col("word").alias("iid"),
+                                F.col("vector").cast("array<double>").alias("ivec")))
+    both = items.groupBy(F.col("iid").alias("qid")).agg(F.count(F.lit(1)).alias("n")).filter("n = 2").select("qid")
+    queries = items.toDF("part", "qid", "qvec").join(both, "qid").withColumn("k", F.lit(k))
+    found = N.exact_neighbors(queries, items, digits=9)
+
+    def nearest(model: str | None) -> Column:
+        own = F.when(F.col("part") == F.lit(model), F.struct("rank", "iid"))
+        return F.transform(F.array_sort(F.collect_list(own)), lambda s: s["iid"])
+
+    lists = found.groupBy("qid").agg(nearest(old).alias("old"), nearest(new).alias("new"))
+    empty = F.array().cast("array<string>")
+    return (both.join(lists, "qid", "left")
+            .select(F.col("qid").alias("word"), F.coalesce("old", empty).alias("old_synonyms"),
+                    F.coalesce("new", empty).alias("new_synonyms"))
+            .withColumn("n_shared", F.size(F.array_intersect("old_synonyms", "new_synonyms"))))
+
+
 def is_zero(vector: Column) -> Column:
     return F.forall(vector, lambda x: x == 0)
 
 
 def model_inventory(vectors: DataFrame) -> DataFrame:
-    """Per model: save time from its name, words, vector length, zero vectors, latest flag."""
-    saved = F.try_to_timestamp(F.regexp_extract("model_name", MODEL_NAME_PATTERN, 1),
-                               F.lit("yyyy-MM-dd-HH.mm.ss"))
+    """Per model: save time from its name, read as UTC, words, vector length, zero vectors, latest flag."""
+    saved = F.try_to_timestamp(F.concat(F.regexp_extract("model_name", MODEL_NAME_PATTERN, 1), F.lit("Z")),
+                               F.lit("yyyy-MM-dd-HH.mm.ssX"))
     per_model = vectors.groupBy("model_name").agg(
         F.count(F.lit(1)).alias("n_words"),
         F.max(F.size("vector")).cast("int").alias("vector_size"),

@@ -9,7 +9,7 @@ time segments first (tracks).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimweave.session import reliable_checkpoint
@@ -97,6 +97,34 @@ def flight_tracks(positions: DataFrame, segment_seconds: int = TRACK_SEGMENT_SEC
                          "first_at", "last_at", coords.alias("coords"))
 
 
+def report_speeds(positions: DataFrame, segment_seconds: int = TRACK_SEGMENT_SECONDS) -> DataFrame:
+    """``(position_id, aircraft_id, reported_at, speed)`` of every placeable report.
+
+    Speed is the projected distance from the aircraft's previous report, by
+    time then id, over the seconds between them; null for its first report and
+    where no time has passed.  Reports are put in order within time segments,
+    so a busy aircraft is spread over tasks; a segment's first report follows
+    the last one of the segment before.
+    """
+    valid = (positions.filter(placeable("lat", "lon"))
+             .select("aircraft_id", "position_id", "reported_at", "lat", "lon")
+             .dropDuplicates(["position_id"]))
+    segment = F.floor(F.unix_micros("reported_at") / F.lit(segment_seconds * 1_000_000))
+    reports = valid.select("aircraft_id", segment.alias("_seg"),
+                           F.struct("reported_at", "position_id", mercator_x("lat", "lon").alias("x"),
+                                    mercator_y("lat", "lon").alias("y")).alias("_p"))
+    inside = Window.partitionBy("aircraft_id", "_seg").orderBy("_p.reported_at", "_p.position_id")
+    segments = reports.groupBy("aircraft_id", "_seg").agg(F.max("_p").alias("_last"))
+    carried = segments.select("aircraft_id", "_seg", F.lag("_last").over(
+        Window.partitionBy("aircraft_id").orderBy("_seg")).alias("_carried"))
+    followed = (reports.withColumn("_inside", F.lag("_p").over(inside)).join(carried, ["aircraft_id", "_seg"])
+                .select("aircraft_id", "_p", F.coalesce("_inside", "_carried").alias("_q")))
+    seconds = (F.unix_micros("_p.reported_at") - F.unix_micros("_q.reported_at")) / F.lit(1e6)
+    metres = F.hypot(F.col("_p.x") - F.col("_q.x"), F.col("_p.y") - F.col("_q.y"))
+    return followed.select("_p.position_id", "aircraft_id", "_p.reported_at",
+                           F.when(seconds > 0, F.try_divide(metres, seconds)).alias("speed"))
+
+
 def ordered_tracks(points: DataFrame, key: str, order: str, segment_width: int = ORDER_SEGMENT_WIDTH) -> DataFrame:
     """``(key, n_points, coords)``: the ``{x, y}`` of each key's rows ordered by ``order``.
 

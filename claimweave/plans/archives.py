@@ -58,6 +58,12 @@ def archive_documents(spark: SparkSession, folder: str) -> tuple[DataFrame, Data
     return docs, bad
 
 
+def record_extraction_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """``(outcome, n_records, share)`` over the records of all matching archives."""
+    records = A.spread_records(split_archives(spark, folder))
+    return X.outcome_counts(X.parse_patents(records, RECORD_KEYS)).withColumnRenamed("n_files", "n_records")
+
+
 def archive_tfidf(spark: SparkSession, folder: str) -> DataFrame:
     docs, _ = archive_documents(spark, folder)
     weights, _ = weights_of(docs, RECORD_KEYS, ["record_name"])

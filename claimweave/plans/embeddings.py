@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,19 +48,21 @@ def embedding_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     return E.vocabulary_counts(claim_sentences(spark, folder))
 
 
-def train_and_save(sentences: DataFrame, model_root: str, now: dt.datetime | None = None) -> DataFrame:
+def train_and_save(sentences: DataFrame, model_root: str, now: dt.datetime | None = None, **training) -> DataFrame:
     """Train on ``sentences``, save under ``model_root``, and return the saved
-    model's vectors as read back from storage."""
-    model = E.train_word_vectors(X.persisted(sentences.select("tokens")))
+    model's vectors as read back from storage.  ``training`` overrides
+    settings; ``numPartitions`` spreads the work over tasks."""
+    model = E.train_word_vectors(X.persisted(sentences.select("tokens")), **training)
     path = E.save_model(model, model_root, now)
     return E.model_vectors(E.load_model(path))
 
 
-def embeddings_of_files(files: DataFrame, model_root: str) -> DataFrame:
+def embeddings_of_files(files: DataFrame, model_root: str, **training) -> DataFrame:
     """Train on the unfiltered claim tokens of a ``(source_file, xml)`` table
     (tolerant extraction), save under ``model_root``, return the stored vectors."""
     tol = X.tolerant(X.parse_patents(files.select("source_file", "xml")))
-    return train_and_save(tol.select("source_file", T.claim_tokens("patent_claims").alias("tokens")), model_root)
+    sentences = tol.select("source_file", T.claim_tokens("patent_claims").alias("tokens"))
+    return train_and_save(sentences, model_root, **training)
 
 
 def synonyms_from_model(spark: SparkSession, path: str, word: str, k: int = E.DEFAULT_K) -> DataFrame:
@@ -118,16 +122,32 @@ def approx_synonyms(spark: SparkSession, folder: str) -> DataFrame:
 
 def similar_patents(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """About the ``k`` most similar other files per file, by document vector."""
+    return _similar_files(spark, folder, k, N.approx_neighbors)
+
+
+def similar_patents_exact(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """Exactly the ``k`` most similar other files per file, similarities compared to 9 decimals.
+
+    Scores every file against every other: the measure of the recall of :func:`similar_patents`.
+    """
+    return _similar_files(spark, folder, k, partial(N.exact_neighbors, digits=9))
+
+
+def _similar_files(spark: SparkSession, folder: str, k: int, search: Callable[..., DataFrame]) -> DataFrame:
     docs = X.persisted(patent_document_vectors(spark, folder)
                        .filter(F.exists("vector", lambda x: x != 0)))
     queries = docs.select(F.lit("").alias("part"), F.col("source_file").alias("qid"),
                           F.col("vector").alias("qvec"), F.lit(k).alias("k"))
     items = docs.select(F.lit("").alias("part"), F.col("source_file").alias("iid"), F.col("vector").alias("ivec"))
-    found = N.approx_neighbors(queries, items)
+    found = search(queries, items)
     return found.select(F.col("qid").alias("source_file"), F.col("rank").cast("int").alias("rank"),
                         F.col("iid").alias("other_file"), "similarity")
 
 
+def compare_models(spark: SparkSession, folder: str, k: int = E.DEFAULT_K) -> DataFrame:
+    return E.compare_latest_models(word_vectors(spark, folder), k)
+
+
 def model_inventory(spark: SparkSession, folder: str) -> DataFrame:
     return E.model_inventory(word_vectors(spark, folder))
 

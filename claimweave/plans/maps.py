@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimweave.operators import geo as G
+from claimweave.operators.nearest import nearest_places
 from claimweave.session import read_table, spread
 
 DEFAULT_KIND = "Point"
+GATE_KIND = "Gate"
 
 
 def positions(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,6 +62,22 @@ def select_with_subtypes(spark: SparkSession, folder: str, kind: str = DEFAULT_K
     return G.select_with_subtypes(union_layers(spark, folder), kind_descendants(spark, folder), kind)
 
 
+def aircraft_speeds(spark: SparkSession, folder: str) -> DataFrame:
+    return G.report_speeds(positions(spark, folder))
+
+
+def nearest_gates(spark: SparkSession, folder: str, kind: str = GATE_KIND) -> DataFrame:
+    """``(aircraft_id, object_id, kind, distance)``: the gate, of ``kind`` or a kind below it,
+    with a vertex nearest to each aircraft's latest position."""
+    below = kind_descendants(spark, folder).filter(F.col("ancestor") == kind).select("kind")
+    kinds = below.union(spark.range(1).select(F.lit(kind)))
+    gates = vertices(spark, folder).join(kinds, "kind", "left_semi").select(
+        F.struct("object_id", "kind").alias("place"), "x", "y")
+    planes = airplane_layer(spark, folder).select(F.col("aircraft_id").alias("id"), "x", "y")
+    return nearest_places(planes, gates).select(F.col("id").alias("aircraft_id"), "place.object_id", "place.kind",
+                                                "distance")
+
+
 # DuckDB statements of the same results, over views named after the tables.
 MERCATOR_PROJECTION_SQL = """
 SELECT position_id,
@@ -143,3 +162,27 @@ selected AS (SELECT kind FROM closure WHERE ancestor = 'Point' UNION SELECT 'Poi
 SELECT source, object_id, kind, n_vertices, coords FROM (""" + UNION_LAYERS_SQL + """)
 WHERE kind IN (SELECT kind FROM selected)
 """
+
+AIRCRAFT_SPEEDS_SQL = """
+WITH v AS (SELECT DISTINCT position_id, aircraft_id, reported_at,
+                  6378137.0 * lon * pi() / 180.0 AS x,
+                  6378137.0 * ln(tan(pi() / 4 + lat * pi() / 360.0)) AS y
+           FROM aircraft_positions WHERE lat IS NOT NULL AND lon IS NOT NULL AND abs(lat) < 90),
+f AS (SELECT *, lag(x) OVER w AS px, lag(y) OVER w AS py, (epoch_us(reported_at) - epoch_us(lag(reported_at) OVER w)) / 1e6 AS s
+      FROM v WINDOW w AS (PARTITION BY aircraft_id ORDER BY reported_at, position_id))
+SELECT position_id, aircraft_id, reported_at,
+       CASE WHEN s > 0 THEN sqrt((x - px) ** 2 + (y - py) ** 2) / s END AS speed
+FROM f
+"""
+
+NEAREST_GATES_SQL = """
+WITH closure AS (""" + KIND_DESCENDANTS_SQL + """),
+gates AS (SELECT DISTINCT object_id, kind, x, y FROM shape_vertices
+          WHERE x IS NOT NULL AND y IS NOT NULL
+            AND (kind = 'Gate' OR kind IN (SELECT kind FROM closure WHERE ancestor = 'Gate'))),
+planes AS (""" + AIRPLANE_LAYER_SQL + """)
+SELECT aircraft_id, object_id, kind, distance
+FROM (SELECT p.aircraft_id, g.object_id, g.kind, sqrt((p.x - g.x) ** 2 + (p.y - g.y) ** 2) AS distance
+      FROM planes p, gates g)
+QUALIFY row_number() OVER (PARTITION BY aircraft_id ORDER BY distance, object_id, kind) = 1
+"""

@@ -122,6 +122,13 @@ def top_terms_per_patent(spark: SparkSession, folder: str, k: int = 10) -> DataF
     return W.top_terms(weights, KEYS, k).select("source_file", "rank", "term", "tf", "tfidf")
 
 
+def tfidf_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """``(source_file, reason)`` of the files that :func:`patent_tfidf` leaves out."""
+    outcome = F.col("parsed.outcome")
+    return (parsed_files(spark, folder).select("source_file", outcome.alias("reason"))
+            .filter(~F.col("reason").isin(*X.STRICT_OUTCOMES)))
+
+
 def preview_tfidf(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
     """The first ``n`` weight rows by file, then term (a top-n, planned as such)."""
     return patent_tfidf(spark, folder).orderBy("source_file", "term").limit(n)
