@@ -20,6 +20,8 @@ from claimweave.functions.text import WHITESPACE
 # other spellings (single quotes, lower-case utf-8) do not split.
 XML_DECLARATION = '<?xml version="1.0" encoding="UTF-8"?>'
 
+BYTE_ORDER_MARK = "\ufeff"
+
 
 def literal_pattern(text: str) -> str:
     """A Java regular expression matching ``text`` literally."""
@@ -110,6 +112,18 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RECORD_SCHEMA).parquet(path).select("source_file", "record_index", "record_name", "xml")
 
 
+def _marked_files(pieces: DataFrame, delimiter: str) -> DataFrame:
+    """``(source_file, _marked)`` of the files whose size shows that a byte-order mark was left out.
+
+    A file is as long as its pieces and the delimiters between them, and one
+    more delimiter where it ends with one.
+    """
+    between, mark = len(delimiter.encode()), len(BYTE_ORDER_MARK.encode())
+    rest = F.max("_size") - F.sum(F.octet_length("xml")) - between * (F.count(F.lit(1)) - 1)
+    return (pieces.groupBy("source_file").agg(rest.alias("_rest"))
+            .filter(F.col("_rest").isin(mark, mark + between)).select("source_file", F.lit(True).alias("_marked")))
+
+
 def read_archive_records(spark: SparkSession, glob: str, delimiter: str = XML_DECLARATION) -> DataFrame:
     """Split archive files read from disk, one file spread over many tasks.
 
@@ -117,15 +131,24 @@ def read_archive_records(spark: SparkSession, glob: str, delimiter: str = XML_DE
     large uncompressed archive is read by many tasks.  Each record keeps its
     file, the start of its file split and its position in the split; records
     are numbered per split, and each split's offset is the running total of
-    earlier splits of the same file (a small table of one row per split).
+    earlier splits of the same file (a small table of one row per split).  The
+    text source swallows a byte-order mark at the start of a file; it is put
+    back, so that the records are those of :func:`split_records`.
     """
-    raw = (spark.read.text(glob, lineSep=delimiter)
-           .select(F.col("_metadata.file_name").alias("source_file"),
-                   F.col("_metadata.file_block_start").alias("_block"),
-                   F.monotonically_increasing_id().alias("_pos"),
-                   F.col("value").alias("xml"))
-           .filter(F.length("xml") > 0))
+    if len(delimiter.encode()) == len(BYTE_ORDER_MARK.encode()):
+        raise ValueError("a delimiter of three bytes cannot be told from a byte-order mark")
+    read = (spark.read.text(glob, lineSep=delimiter)
+            .select(F.col("_metadata.file_name").alias("source_file"),
+                    F.col("_metadata.file_size").alias("_size"),
+                    F.col("_metadata.file_block_start").alias("_block"),
+                    F.monotonically_increasing_id().alias("_pos"),
+                    F.col("value").alias("xml")))
     in_block = Window.partitionBy("source_file", "_block").orderBy("_pos")
+    opens_file = (F.col("_block") == 0) & (F.row_number().over(in_block) == 1)
+    raw = (read.withColumn("_opens", opens_file).join(_marked_files(read, delimiter), "source_file", "left")
+           .withColumn("xml", F.when(F.col("_opens") & F.col("_marked"), F.concat(F.lit(BYTE_ORDER_MARK), "xml"))
+                       .otherwise(F.col("xml")))
+           .filter(F.length("xml") > 0))
     numbered = raw.withColumn("_i", F.row_number().over(in_block) - 1)
     sizes = numbered.groupBy("source_file", "_block").agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy("source_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)

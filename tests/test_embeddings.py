@@ -48,13 +48,21 @@ def test_exact_search_equals_brute_force_across_blocks(spark, vectors):
         assert all(math.isclose(a, b, abs_tol=1e-12) for (_, a), (_, b) in zip(found[q], want[q]))
 
 
-def test_approximate_search_recall(spark, vectors):
-    queries, items = as_tables(spark, vectors, 5)
-    got = N.approx_neighbors(queries, items, n_clusters=6, n_probe=3).collect()
-    want = brute_force(vectors, vectors, 5)
+def test_approximate_search_recall(spark):
+    # Made-up vectors around 40 centres; one query asks for more than its clusters hold.
+    rng = np.random.default_rng(11)
+    centres = rng.normal(size=(40, 16))
+    rows = [(f"w{i:04d}", (centres[i % 40] + 0.4 * rng.normal(size=16)).tolist()) for i in range(2000)]
+    _, items = as_tables(spark, rows, 5)
+    asked = rows[::10]
+    queries, _ = as_tables(spark, asked, 5)
+    got = N.approx_neighbors(queries, items).collect()
+    want = brute_force(asked, rows, 5)
     hits = sum(1 for r in got if r["iid"] in {i for i, _ in want[r["qid"]]})
-    assert hits / sum(len(v) for v in want.values()) >= 0.8
+    assert hits / (5 * len(asked)) >= 0.9
     assert all(r["rank"] <= 5 for r in got)
+    many, _ = as_tables(spark, rows[:1], 1500)
+    assert N.approx_neighbors(many, items, n_probe=1).count() == 1500
 
 
 def test_synonyms_of_one_word(spark, vectors):

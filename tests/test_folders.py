@@ -19,6 +19,8 @@ def test_folder_split_equals_table_split(spark, scratch):
     folder = f"{scratch}/in"
     texts = {"a.xml": "lead" + "".join(DECL + f"<r>{i}\r\n</r>" for i in range(300)),
              "b.xml": DECL + DECL + " ",
+             "marked.xml": "\ufeff" + DECL + "<r>1</r>" + DECL,
+             "marked-text.xml": "\ufefflead" + DECL + "<r>1</r>",
              "notes.txt": DECL + "<r/>"}
     for name, text in texts.items():
         write(folder, name, text)
