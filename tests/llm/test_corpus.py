@@ -170,3 +170,62 @@ def test_likeness_of_fingerprints(docs, none):
         a, b = set(r["a"]), set(r["b"])
         assert r["j"] == pytest.approx(len(a & b) / len(a | b) if a | b else 1.0)
     assert spotsigs.similar_fingerprints(none).count() == 0
+
+
+def test_similar_fingerprints_equal_all_pairs(spark):
+    # Made-up prose in which every fourth word is a common one, with copies and lightly edited copies.
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choice("klmnop") for _ in range(6))
+    rows = []
+    for size in (12, 20, 40, 60):
+        base = ["the" if k % 4 == 0 else word() for k in range(4 * size)]
+        for edits in (0, 0, 1, 2, 4, 12):
+            changed = list(base)
+            for at in rng.sample(range(size), edits):
+                changed[4 * at + 1] = word()
+            rows.append((len(rows), " ".join(changed[:len(base) - 4 * rng.randint(0, size // 6)])))
+    rows += [(100, None), (101, " "), (102, "alone")]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    sets = {}
+    for r in df.select("doc_id", spotsigs.signatures(F.col("text")).alias("f")).orderBy("doc_id").collect():
+        sets.setdefault(frozenset(r["f"]), r["doc_id"])
+    want = {(i, j): len(a & b) / len(a | b) for a, i in sets.items() for b, j in sets.items()
+            if i < j and a and b and len(a & b) >= 0.8 * len(a | b)}
+    got = {(r["a"], r["b"]): r["likeness"] for r in spotsigs.similar_fingerprints(df).collect()}
+    assert len(want) > 10 and got == pytest.approx(want)
+
+
+def test_pipeline_keeps_clean_documents_once(spark, scratch):
+    import corpus_pipeline
+
+    # Made-up documents with a benchmark passage, a copy, an insult, and null, empty and repeated rows.
+    rng = random.Random(9)
+    prose = lambda n: " ".join("".join(rng.choice("bcdfglmnrst") + rng.choice("aeiou") for _ in range(3)) for _ in range(n))
+    item = prose(20)
+    rows = [(i, prose(60), "en", f"s{i % 2}", i) for i in range(40)]
+    rows += [(50, rows[3][1], "en", "s1", 0), (51, f"{prose(30)} {item} {prose(30)}", "en", "s1", 0),
+             (52, "you stupid worthless idiot", None, None, None), (53, None, None, None, None), (54, "", "en", "s0", 0),
+             (None, prose(60), "en", "s0", 0), rows[5]]
+    schema = "doc_id long, text string, lang string, source string, copies int"
+    labels = spark.createDataFrame([(0, None, 0), (None, 1, 1)], "doc_id long, quality int, toxic int")
+    bench = spark.createDataFrame([(1, item), (2, None)], "item_id long, text string")
+    for name, data in {"some": rows, "none": []}.items():
+        folder = f"{scratch}/{name}"
+        docs = spark.createDataFrame(data, schema)
+        for table, df in (("documents", docs), ("labels", labels), ("benchmark", bench)):
+            df.write.parquet(f"{folder}/{table}.parquet")
+        out = corpus_pipeline.run(spark, folder)
+        assert out.columns == [*docs.columns, "shard"]
+        found = out.collect()
+        if not data:
+            assert not found
+            continue
+        # The mix takes some documents twice and leaves others out.
+        ids = {r["doc_id"] for r in found if r["text"]}
+        assert ids <= {None, *range(40)} and len(ids) > 20
+        kept = docs
+        for _, stage in corpus_pipeline.STAGES[:3]:
+            kept = stage(spark, kept, folder)
+        assert collections.Counter(r["doc_id"] for r in kept.filter("text <> ''").collect()) == \
+            collections.Counter([None, *range(40)])
+        assert all(0 <= r["shard"] < 40 for r in found)
