@@ -145,7 +145,8 @@ def resolve_requests(requests: DataFrame, vectors: DataFrame, lookup: DataFrame
     found = lookup.withColumn("_found", F.lit(True))
     r = requests.select("request_id", F.coalesce("model_name", latest).alias("model"), "word",
                         F.coalesce("k", F.lit(DEFAULT_K)).alias("k"))
-    joined = r.join(models, "model", "left").join(found, ["model", "word"], "left")
+    # One row per saved model.
+    joined = r.join(F.broadcast(models), "model", "left").join(found, ["model", "word"], "left")
     reason = (F.when(F.col("word").isNull(), "null word")
               .when(F.col("_known").isNull(), "unknown model")
               .when(F.col("_found").isNull(), "unknown word")
@@ -172,7 +173,8 @@ def answer_requests(resolved: DataFrame, vectors: DataFrame, approximate: bool =
                           ["part", "qid"]).dropDuplicates(["part", "qid"])
     if keep_queries:
         queries = X.persisted(queries)
-    items = table.join(wanted.select("part").distinct(), "part", "left_semi")
+    # One row per saved model, so the vectors are not shuffled by model name.
+    items = table.join(F.broadcast(wanted.select("part").distinct()), "part", "left_semi")
     search_fn = N.approx_neighbors if approximate else N.exact_neighbors
     found = search_fn(queries, items, **search)
     answers = found.select(F.col("part").alias("model"), F.col("qid").alias("word"), "rank",

@@ -1,57 +1,23 @@
-"""One-pass estimates over token tables: frequent terms and document frequencies."""
+"""Frequent terms and document frequencies of token tables."""
 
 from __future__ import annotations
 
-from collections import Counter
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from claimweave.operators.extraction import persisted
 
-# Heavy hitters: every term of at least SUPPORT of all tokens is reported, no
-# term below half of it, and each count is within half of it.  Each partition
-# keeps only the terms above ERROR of its own tokens, so the summaries sent
-# through the shuffle hold at most 1 / ERROR terms per partition.
+# Share of all tokens from which a term counts as frequent.
 SUPPORT = 0.001
-ERROR = SUPPORT / 4
-REPORT_AT = SUPPORT - ERROR
-
-_SUMMARY = T.StructType([T.StructField("term", T.StringType()), T.StructField("count", T.LongType())])
-
-
-def _partition_summary(error: float):
-    def summarise(batches):
-        counts: Counter = Counter()
-        total = 0
-        for pdf in batches:
-            total += len(pdf)
-            counts.update(pdf["term"].value_counts().to_dict())
-        floor = error * total
-        kept = [(t, int(c)) for t, c in counts.items() if c > floor]
-        kept.append((None, total))
-        yield pd.DataFrame(kept, columns=["term", "count"]).astype({"count": "int64"})
-    return summarise
 
 
-def frequent_terms(docs: DataFrame, tokens: str = "tokens", support: float = SUPPORT,
-                   error: float = ERROR) -> DataFrame:
+def frequent_terms(docs: DataFrame, tokens: str = "tokens", support: float = SUPPORT) -> DataFrame:
     """``(term, term_count_est)`` for terms holding at least ``support`` of all tokens.
 
-    One pass: each partition counts its own tokens exactly and keeps only the
-    terms above ``error`` times its token count, plus that token count (in a
-    row with null term).  Summing the kept counts underestimates a term by at
-    most ``error`` times all tokens; terms whose estimate reaches
-    ``support - error`` of the total are reported.
+    Each task counts its own tokens first, so the shuffle carries one partial
+    count per term and task; the counts are exact.
     """
-    exploded = docs.select(F.explode(tokens).alias("term"))
-    summaries = persisted(exploded.mapInPandas(_partition_summary(error), _SUMMARY))
-    merged = summaries.groupBy("term").agg(F.sum("count").alias("term_count_est"))
-    total = summaries.filter(F.col("term").isNull()).agg(F.sum("count")).scalar()
-    return (merged.filter(F.col("term").isNotNull() & (F.col("term_count_est") >= total * F.lit(support - error)))
-            .select("term", F.col("term_count_est").cast("long")))
+    total = docs.agg(F.sum(F.greatest(F.size(tokens), F.lit(0)))).scalar()
+    counts = docs.select(F.explode(tokens).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("term_count_est"))
+    return counts.filter(F.col("term_count_est") >= total * F.lit(support))
 
 
 def document_frequencies(docs: DataFrame, tokens: str = "tokens", method: str = "rows",

@@ -1,25 +1,18 @@
-"""One-pass estimates against exact counts."""
+"""Frequent terms and document frequencies against counts in Python."""
 
 from collections import Counter
 
 from claimweave.operators import sketches as S
 
 
-def test_frequent_terms_meet_their_bounds(spark):
+def test_frequent_terms_are_counted_exactly(spark):
     # A made-up skewed corpus: one term is a third of all tokens.
     docs = [(i, ["hot"] * 5 + [f"t{i % 50}", f"u{i}"] + ["warm"] * (i % 3)) for i in range(3000)]
     df = spark.createDataFrame(docs, "doc_id int, tokens array<string>").repartition(6)
     exact = Counter(t for _, toks in docs for t in toks)
     total = sum(exact.values())
-    support, error = 0.01, 0.0025
-    got = {r["term"]: r["term_count_est"] for r in S.frequent_terms(df, support=support, error=error).collect()}
-    for term, count in exact.items():
-        if count >= support * total:
-            assert term in got
-        if count < (support - 2 * error) * total:
-            assert term not in got
-    for term, est in got.items():
-        assert exact[term] - error * total <= est <= exact[term]
+    got = [tuple(r) for r in S.frequent_terms(df, support=0.01).collect()]
+    assert sorted(got) == sorted((t, n) for t, n in exact.items() if n >= 0.01 * total)
 
 
 def test_document_frequencies_are_exact_by_rows(spark):
