@@ -26,8 +26,6 @@ DIMENSIONS = 8
 MIN_UPDATES = 30_000
 RATE = 0.5
 VECTOR_RATE = 0.2
-# Bytes of a text whose features are looked up at once.
-_BLOCK = 1 << 20
 
 
 class Model(NamedTuple):
