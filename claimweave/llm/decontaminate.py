@@ -1,17 +1,16 @@
 """Finding benchmark items inside documents, word changes included.
 
-Words are embedded by a random walk: at each step a random function of the
-step and the word under the cursor decides whether the cursor moves on.  Walks
-over two texts that differ by few edits soon run over the same words again, so
-edit distance becomes a count of steps that read different words.  A signature
-samples some steps; windows of a document with the signature of a window of an
-item are candidates, and several walks with other random functions make up for
-edits that a sample happened to read.  Every candidate is verified by the edit
-distance between the item and the text around the place where it was met.
+An item that may have e word edits is cut into e + 1 segments.  Each edit
+changes one segment at most, so some segment stands unchanged in every text
+that holds the item: looking up the segments of all items in a document misses
+nothing, whatever the item's length.  Where one is met, the words around it are
+counted first, and the edit distance between the item and the text there
+decides.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,13 +19,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimweave.llm.tables import keep_ids
-from claimweave.llm.words import mix, word_hashes
+from claimweave.llm.words import window_hashes, word_hashes
 
 MAX_EDIT_SHARE = 0.2
+# One edit in a shorter item often makes another phrase, so those have to stand unchanged.
 MIN_WORDS = 10
-WALKS = 5
-STEPS = 20
-SAMPLED_STEPS = 10
+# Words of a segment that are looked up; more would hardly tell places apart.
+WIDEST = 6
+# Words around possible places that are counted at once.
+COUNTED_AT_ONCE = 1 << 20
 # Items searched for in one pass over the documents, as bytes of text.
 BLOCK_BYTES = 4_000_000
 # Words of documents searched at once.
@@ -36,83 +37,97 @@ WORDS_AT_ONCE = 50_000
 SEPARATORS = np.array([not (chr(b).isalnum() or b >= 128) if b < 128 else False for b in range(256)])
 
 
+# Scripts written without spaces (Thai, Lao, Burmese, Khmer, kana, Han), and the punctuation used with them.
+UNSPACED = re.compile("([\u0e01-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30fa\u30fc-\u30ff"
+                      "\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff])")
+WIDE_MARKS = re.compile("[\u3000-\u3003\u3008-\u3020\u3030\u30fb\uff01-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]")
+
+
 def item_words(text: str | None) -> np.ndarray:
-    """Word hashes of a text, A-Z lower-cased and without punctuation."""
-    return word_hashes((text or "").encode("utf-8", "surrogatepass").lower(), SEPARATORS)
+    """Word hashes of a text, A-Z lower-cased and without punctuation.
+
+    In scripts written without spaces every character is a word.
+    """
+    text = text or ""
+    if not text.isascii():
+        text = UNSPACED.sub(r" \1 ", WIDE_MARKS.sub(" ", text))
+    return word_hashes(text.encode("utf-8", "surrogatepass").lower(), SEPARATORS)
 
 
 class ItemIndex:
-    """Signatures of every window of the benchmark items of one block."""
-
-    def __init__(self, items: list[tuple[int, str]], walks: int = WALKS, steps: int = STEPS,
-                 sampled: int = SAMPLED_STEPS, seed: int = 7):
-        rng = np.random.default_rng(seed)
-        self.steps, self.early = steps, (sampled + 1) // 2
-        self.moves = rng.integers(0, 1 << 63, (walks, steps), np.uint64) * np.uint64(2) + np.uint64(1)
-        self.weights = rng.integers(0, 1 << 63, (walks, steps), np.uint64) * np.uint64(2) + np.uint64(1)
-        self.sampled = [np.sort(rng.choice(steps, sampled, replace=False)) for _ in range(walks)]
-        self.items = [(i, w) for i, w in ((i, item_words(t)) for i, t in items) if len(w) >= MIN_WORDS]
-        sizes = [len(w) for _, w in self.items]
-        self.words = np.concatenate([w for _, w in self.items] + [np.empty(0, np.uint64)])
-        self.owner = np.repeat(np.arange(len(sizes)), sizes)
-        self.ends = np.cumsum([0, *sizes])
-        self.bits = max(16, int(np.ceil(np.log2(64 * len(self.words) + 1))))
+    """Segments of the benchmark items of one block."""
+
+    def __init__(self, items: list[tuple[int, str]], max_edit_share: float = MAX_EDIT_SHARE):
+        self.items = [(i, w) for i, w in ((i, item_words(t)) for i, t in items) if len(w)]
+        sizes = np.array([len(w) for _, w in self.items], np.int64)
+        self.max_edits = np.where(sizes < MIN_WORDS, 0, (max_edit_share * sizes).astype(np.int64))
+        words = np.concatenate([w for _, w in self.items] + [np.empty(0, np.uint64)])
+        segments = np.minimum(self.max_edits + 1, sizes)
+        owner = np.repeat(np.arange(len(sizes)), segments)
+        number = np.arange(len(owner)) - np.repeat(np.cumsum(segments) - segments, segments)
+        start = number * sizes[owner] // segments[owner]
+        width = np.minimum((number + 1) * sizes[owner] // segments[owner] - start, WIDEST)
+        begin = (np.cumsum(sizes) - sizes)[owner] + start
+        self.bits = max(16, int(np.ceil(np.log2(64 * len(owner) + 1))))
         self.tables = []
-        for walk in range(walks):
-            early, full, at, last = self.signatures(self.words, walk)
-            inside = last < self.ends[self.owner[at] + 1]
-            early, full, at = early[inside], full[inside], at[inside]
+        for wide in np.unique(width).tolist():
+            own = np.flatnonzero(width == wide)
+            keys = window_hashes(words, wide)[begin[own]]
             met = np.zeros(1 << self.bits, bool)
-            met[early >> np.uint64(64 - self.bits)] = True
-            order = np.argsort(full, kind="stable")
-            self.tables.append((met, full[order], at[order]))
-
-    def signatures(self, words: np.ndarray, walk: int, met: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
-        """``(early, full, start, last)`` of the walks from every word.
-
-        With ``met``, walks whose first samples belong to no item end early.
-        """
-        padded = np.concatenate((words, np.zeros(self.steps + 1, np.uint64)))
-        start = np.arange(len(words))
-        at, total, early, seen = start, np.zeros(len(words), np.uint64), np.zeros(len(words), np.uint64), 0
-        last = at
-        for step in range(int(self.sampled[walk][-1]) + 1):
-            read = padded[at]
-            if step in self.sampled[walk]:
-                total = total + read * self.weights[walk, step]
-                last, seen = at, seen + 1
-                if seen == self.early:
-                    early = mix(total)
-                    if met is not None:
-                        alive = np.flatnonzero(met[early >> np.uint64(64 - self.bits)])
-                        start, at, last, read = start[alive], at[alive], last[alive], read[alive]
-                        total, early = total[alive], early[alive]
-            at = at + ((read * self.moves[walk, step]) >> np.uint64(63)).astype(np.int64)
-        return early, mix(total), start, last
-
-    def search(self, texts: list[np.ndarray], max_edit_share: float) -> list[tuple[int, int, int, int, int]]:
+            met[keys >> np.uint64(64 - self.bits)] = True
+            order = np.argsort(keys, kind="stable")
+            self.tables.append((wide, met, keys[order], owner[own[order]], start[own[order]]))
+
+    def places(self, words: np.ndarray, begins: np.ndarray) -> np.ndarray:
+        """Rows ``(item, text, place)``, ascending: where items would begin by the segments that are met."""
+        found = [np.empty((0, 3), np.int64)]
+        for wide, met, keys, owner, start in self.tables:
+            hashes = window_hashes(words, wide)
+            at = np.flatnonzero(met[hashes >> np.uint64(64 - self.bits)])
+            low, high = np.searchsorted(keys, hashes[at]), np.searchsorted(keys, hashes[at], "right")
+            times = high - low
+            entry = np.arange(times.sum()) + np.repeat(low - (np.cumsum(times) - times), times)
+            at = np.repeat(at, times)
+            text = np.searchsorted(begins, at, "right") - 1
+            found.append(np.stack((owner[entry], text, at - begins[text] - start[entry]), 1))
+        every = np.concatenate(found)
+        every = every[np.lexsort(every.T[::-1])]
+        return every[np.concatenate(([True], (every[1:] != every[:-1]).any(1)))[:len(every)]]
+
+    def search(self, texts: list[np.ndarray]) -> list[tuple[int, int, int, int, int]]:
         """``(text, item_id, first_word, edits, words)`` for each item found in each text, at its best place."""
         begins = np.cumsum([0, *map(len, texts)])
         words = np.concatenate([*texts, np.empty(0, np.uint64)])
-        places: set[tuple[int, int, int]] = set()
-        for walk, (met, known, known_at) in enumerate(self.tables):
-            _, full, start, _ = self.signatures(words, walk, met)
-            low, high = np.searchsorted(known, full), np.searchsorted(known, full, "right")
-            for i in np.flatnonzero(high > low):
-                text = int(np.searchsorted(begins, start[i], "right")) - 1
-                for at in known_at[low[i]:high[i]]:
-                    item = int(self.owner[at])
-                    places.add((text, item, int(start[i] - begins[text] - (at - self.ends[item]))))
+        places = self.places(words, begins)
         best: dict[tuple[int, int], tuple[int, int]] = {}
-        for text, item, place in sorted(places):
-            if best.get((text, item), (1, 0))[0] == 0:
-                continue
-            wanted = self.items[item][1]
-            found = best_match(wanted, texts[text], place, int(max_edit_share * len(wanted)))
-            if found is not None and found < best.get((text, item), (len(wanted), 0)):
-                best[text, item] = found
+        for own in np.split(places, np.flatnonzero(np.diff(places[:, 0])) + 1) if len(places) else ():
+            item = int(own[0, 0])
+            wanted, max_edits = self.items[item][1], int(self.max_edits[item])
+            for text, place in own[enough_shared(wanted, max_edits, words, begins, own[:, 1], own[:, 2]), 1:].tolist():
+                if best.get((text, item), (1, 0))[0] == 0:
+                    continue
+                found = best_match(wanted, texts[text], place, max_edits)
+                if found is not None and found < best.get((text, item), (len(wanted) + 1, 0)):
+                    best[text, item] = found
         return [(text, self.items[i][0], place, edits, len(self.items[i][1]))
-                for (text, i), (edits, place) in best.items()]
+                for (text, i), (edits, place) in sorted(best.items())]
+
+
+def enough_shared(item: np.ndarray, max_edits: int, words: np.ndarray, begins: np.ndarray, text: np.ndarray,
+                  place: np.ndarray) -> np.ndarray:
+    """Whether around each place so many words are the item's as ``max_edits`` edits leave at least."""
+    known = np.sort(item)
+    around = np.arange(-max_edits, len(item) + max_edits)
+    rows = max(1, COUNTED_AT_ONCE // len(around))
+    out = [np.empty(0, bool)]
+    for first in range(0, len(place), rows):
+        own = slice(first, first + rows)
+        at = (begins[text[own]] + place[own])[:, None] + around
+        inside = (at >= begins[text[own]][:, None]) & (at < begins[text[own] + 1][:, None])
+        read = words[np.clip(at, 0, len(words) - 1)]
+        same = known[np.minimum(np.searchsorted(known, read), len(known) - 1)] == read
+        out.append((same & inside).sum(1) >= len(item) - max_edits)
+    return np.concatenate(out)
 
 
 def best_match(item: np.ndarray, words: np.ndarray, place: int, max_edits: int) -> tuple[int, int] | None:
@@ -145,8 +160,8 @@ def find_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
 
     An item of n words is found if some piece of the document turns into it
     with at most ``max_edit_share * n`` word edits.  Case and punctuation do
-    not count.  Items under ``MIN_WORDS`` words, null and empty ones among
-    them, are phrases that occur anywhere and are not searched for.  The
+    not count.  Items under ``MIN_WORDS`` words are found where they stand
+    unchanged; null ones and those without words are not searched for.  The
     benchmark is taken in blocks of about ``BLOCK_BYTES``, each sent to all
     tasks for one pass over the documents, so its size is free.
     """
@@ -166,7 +181,7 @@ def find_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
 
 def _searcher(items: list[tuple[int, str]], max_edit_share: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = ItemIndex(items)
+        index = ItemIndex(items, max_edit_share)
         names = ["doc_id", "item_id", "first_word", "edits", "item_words"]
         for batch in batches:
             first, count, texts = 0, 0, []
@@ -175,7 +190,7 @@ def _searcher(items: list[tuple[int, str]], max_edit_share: float):
                 count += len(texts[-1])
                 if count < WORDS_AT_ONCE and row < batch.num_rows:
                     continue
-                found = index.search(texts, max_edit_share)
+                found = index.search(texts)
                 if found:
                     at, item, *rest = zip(*found)
                     yield pa.RecordBatch.from_arrays(

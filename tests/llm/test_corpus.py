@@ -129,6 +129,33 @@ def test_benchmark_items_are_found_with_word_edits(spark, docs, none):
     assert decontaminate.find_items(none, bench).count() == 0
 
 
+@pytest.mark.parametrize("words", [10, 12, 15, 20, 25, 33, 50, 80])
+def test_items_of_any_length_are_found_at_the_full_edit_allowance(words):
+    # Made-up words.
+    rng = random.Random(words)
+    prose = lambda n: ["".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(n)]
+    items = [prose(words) for _ in range(100)]
+    texts = []
+    for item in items:
+        text = [[w] for w in item]
+        for at in rng.sample(range(words), words // 5):
+            text[at] = rng.choice([[], prose(1), [*text[at], *prose(1)]])
+        texts.append(decontaminate.item_words(" ".join([*prose(30), *(w for t in text for w in t), *prose(30)])))
+    index = decontaminate.ItemIndex([(i, " ".join(item)) for i, item in enumerate(items)])
+    found = index.search(texts)
+    assert {(text, item) for text, item, *_ in found} == {(i, i) for i in range(100)}
+    assert all(edits <= words // 5 for *_, edits, _ in found)
+
+
+def test_short_items_and_scripts_without_spaces_are_found(spark):
+    # Made-up documents and items.
+    docs = spark.createDataFrame([(1, "they asked: what is the tallest hill here? nobody knew"), (2, "what is the smallest hill"),
+                                  (3, "昨天老师问我们世界上最高的山峰叫什么名字，没有人知道"), (4, "世界很大")], "doc_id long, text string")
+    bench = spark.createDataFrame([(1, "What is the tallest hill?"), (2, "世界上最高的山峰叫什么名字？"), (3, "?!")],
+                                  "item_id long, text string")
+    assert {r[:3] for r in decontaminate.find_items(docs, bench).collect()} == {(1, 1, 2), (3, 2, 7)}
+
+
 def test_toxicity_sees_through_look_alikes(spark, none):
     # Made-up insults.
     model = toxicity.learn(none, spark.createDataFrame([], "doc_id long, toxic int"))
