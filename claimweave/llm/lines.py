@@ -1,4 +1,4 @@
-"""Removing lines that nearly equal an earlier line, in this or another document.
+"""Removing lines that equal or nearly equal an earlier line, in this or another document.
 
 Lines within ``max_edits`` edits are found by segments: of a line cut into
 ``max_edits + 1`` segments, at least one stands unchanged in any line that
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_EDITS = 2
+# Two edits in a shorter line often make another one: a further date, number or name.
 MIN_CHARS = 30
 
 
@@ -83,11 +84,12 @@ def remove_near_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                       min_chars: int = MIN_CHARS) -> DataFrame:
     """``(doc_id, n_lines, n_removed, text)``, one row per row of ``docs``.
 
-    Lines end at a line feed.  A line of at least ``min_chars`` characters is
-    removed if it equals an earlier line or is within ``max_edits`` edits
-    (insertions, deletions, replacements) of one; earlier means a smaller id,
-    then a place further up.  Shorter lines always stay.  A null text has no
-    lines.  Rows equal in id and text count as one document.
+    Lines end at a line feed.  A line is removed if it equals an earlier line,
+    or if both have at least ``min_chars`` characters and are within
+    ``max_edits`` edits (insertions, deletions, replacements); earlier means a
+    smaller id, then a place further up.  Blank lines part paragraphs and
+    always stay.  A null text has no lines.  Rows equal in id and text count
+    as one document.
 
     Hashes only bring lines together; the texts decide.  The texts are
     shuffled once, by document: every step that needs some lines looks them up
@@ -101,7 +103,7 @@ def remove_near_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     keyed = docs.select(F.coalesce(number, F.lit(0)).alias("row_id"), row_hash.alias("row_hash"), text.alias("text"))
     texts = keyed.repartition("row_id", "row_hash")
     every = (keyed.select("row_id", "row_hash", F.posexplode(F.split("text", "\n", -1)).alias("line_no", "line"))
-             .filter(F.char_length("line") >= min_chars)
+             .filter(F.col("line").rlike(r"\S"))
              .select("row_id", "row_hash", "line_no", F.xxhash64("line").alias("line_hash"),
                      F.xxhash64(F.lit(1), "line").alias("check")))
     place = F.struct("row_id", "row_hash", "line_no", "check")

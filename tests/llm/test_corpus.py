@@ -88,6 +88,12 @@ def test_near_lines_leave_the_first(docs, none):
     assert len(got) == len({i for i, *_ in texts()}) and lines.remove_near_lines(none).count() == 0
 
 
+def test_short_lines_leave_only_when_repeated_exactly(spark):
+    df = spark.createDataFrame([(1, "Menu\n\nPage 1\n\nMenu"), (2, "Page 2\n \nMenu\n \nPage 1")], "doc_id long, text string")
+    got = {r["doc_id"]: (r["n_lines"], r["n_removed"], r["text"]) for r in lines.remove_near_lines(df).collect()}
+    assert got == {1: (5, 1, "Menu\n\nPage 1\n"), 2: (5, 2, "Page 2\n \n ")}
+
+
 @pytest.mark.parametrize("edit", ["same", "insert", "delete", "replace", "two"])
 def test_segments_find_lines_two_edits_apart(spark, edit):
     rng = random.Random(3)
