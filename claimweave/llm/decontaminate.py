@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimweave.llm.tables import keep_ids
+from claimweave.llm.tables import keep_rows, keyed_texts
 from claimweave.llm.words import window_hashes, word_hashes
 
 MAX_EDIT_SHARE = 0.2
@@ -204,5 +204,5 @@ def _searcher(items: list[tuple[int, str]], max_edit_share: float):
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       **settings) -> DataFrame:
     """``docs`` without the documents that hold a benchmark item, columns unchanged."""
-    return keep_ids(docs, find_items(docs, benchmark, id_col, text_col, **settings).select("doc_id").distinct(),
-                    id_col, keep=False)
+    found = find_items(keyed_texts(docs, id_col, text_col), benchmark, **settings)
+    return keep_rows(docs, found.select("doc_id").distinct(), id_col, text_col, keep=False)

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimweave.llm.tables import checkpointed, free_name
+from claimweave.llm.tables import checkpointed, free_name, row_key
 
 WEIGHTS = (5.0, 2.0, 1.0)
 TOTAL_SHARE = 1.5
@@ -117,14 +117,16 @@ def mix_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                   **settings) -> DataFrame:
     """``docs`` in the mix: each row as often as it is taken, columns unchanged.
 
-    Rows that repeat an id are taken as often as one of them, chosen by size,
-    says; settings are those of :func:`mix_copies`.
+    Rows equal in id and text are taken equally often; settings are those of
+    :func:`mix_copies`.
     """
     chosen, copies = free_name(docs, "mixed_id"), free_name(docs, "copies")
-    counts = (mix_copies(docs, id_col, text_col, source_col, **settings)
+    key = row_key(docs[id_col], docs[text_col])
+    keyed = docs.select(key.alias("doc_id"), docs[text_col].alias("text"), docs[source_col].alias("source"))
+    counts = (mix_copies(keyed, **settings)
               .groupBy("doc_id").agg(F.max(F.struct("size", "copies"))["copies"].alias(copies))
               .filter(F.col(copies) > 0).withColumnRenamed("doc_id", chosen))
     columns = [docs[c] for c in docs.columns]
-    taken = docs.join(counts, docs[id_col].eqNullSafe(counts[chosen]))
+    taken = docs.join(counts, key == counts[chosen])
     once = free_name(docs, "copy_no")
     return (taken.select(*columns, F.explode(F.sequence(F.lit(1), F.col(copies))).alias(once)).drop(once))

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimweave.llm.components import connected_components
-from claimweave.llm.tables import checkpointed, keep_ids
+from claimweave.llm.tables import checkpointed, free_name, keep_rows, keyed_texts, row_key
 
 SEED = 42
 MAX_BITS = 3
@@ -199,8 +199,13 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
                          shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """One document of each near-duplicate group, the one with the smallest id, columns unchanged.
 
-    Rows that repeat an id are copies of one document: one of them stays.
+    A null id comes after all others.  Rows equal in id and text are copies of
+    one document: one of them stays.
     """
-    groups = near_duplicate_groups(docs, id_col, text_col, shingle_words, max_bits)
-    kept = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    return keep_ids(docs, kept, id_col).dropDuplicates([id_col])
+    groups = near_duplicate_groups(keyed_texts(docs, id_col, text_col), "doc_id", "text", shingle_words, max_bits)
+    ids = docs.select(row_key(docs[id_col], docs[text_col]).alias("doc_id"), docs[id_col].alias("id")).distinct()
+    first = F.min(F.struct(F.col("id").isNull(), "id", "doc_id"))["doc_id"]
+    kept = groups.select("doc_id", "component_id").distinct().join(ids, "doc_id").groupBy("component_id").agg(first.alias("key"))
+    key = free_name(docs, "row_key")
+    return (keep_rows(docs, kept.select("key"), id_col, text_col)
+            .withColumn(key, row_key(F.col(id_col), F.col(text_col))).dropDuplicates([key]).drop(key))

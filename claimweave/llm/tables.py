@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimweave.session import checkpoint_root, scratch_path
@@ -34,12 +34,21 @@ def free_name(df: DataFrame, base: str) -> str:
     return name
 
 
-def keep_ids(docs: DataFrame, ids: DataFrame, id_col: str, keep: bool = True) -> DataFrame:
-    """Rows of ``docs`` whose id is (``keep``) or is not among the single column of ``ids``.
+def row_key(id_col: Column, text_col: Column) -> Column:
+    """A number for the rows equal in id and text, also where ids are null or repeated."""
+    return F.xxhash64(id_col, text_col)
 
-    Columns of ``docs`` are unchanged whatever they are called; a null id is
-    compared like a value.
+
+def keyed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``(doc_id, text)`` of ``docs`` with each row's key as its id."""
+    return docs.select(row_key(docs[id_col], docs[text_col]).alias("doc_id"), docs[text_col].alias("text"))
+
+
+def keep_rows(docs: DataFrame, keys: DataFrame, id_col: str, text_col: str, keep: bool = True) -> DataFrame:
+    """Rows of ``docs`` whose key is (``keep``) or is not among the single column of ``keys``.
+
+    Columns of ``docs`` are unchanged whatever they are called.
     """
-    other = free_name(docs, "listed_id")
-    listed = ids.toDF(other)
-    return docs.join(listed, docs[id_col].eqNullSafe(listed[other]), "left_semi" if keep else "left_anti")
+    other = free_name(docs, "listed_key")
+    listed = keys.toDF(other)
+    return docs.join(listed, row_key(docs[id_col], docs[text_col]) == listed[other], "left_semi" if keep else "left_anti")

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimweave.llm.labelled import training_sample
-from claimweave.llm.tables import keep_ids
+from claimweave.llm.tables import keep_rows, keyed_texts
 
 MAX_TRAINING_ROWS = 10_000
 THRESHOLD = 0.3
@@ -164,5 +164,5 @@ def score_toxicity(docs: DataFrame, model: Model, id_col: str = "doc_id", text_c
 def drop_toxic(docs: DataFrame, model: Model, threshold: float = THRESHOLD, id_col: str = "doc_id",
                text_col: str = "text") -> DataFrame:
     """``docs`` without the documents that score ``threshold`` or more, columns unchanged."""
-    toxic = score_toxicity(docs, model, id_col, text_col).filter(F.col("score") >= threshold)
-    return keep_ids(docs, toxic.select("doc_id").distinct(), id_col, keep=False)
+    toxic = score_toxicity(keyed_texts(docs, id_col, text_col), model).filter(F.col("score") >= threshold)
+    return keep_rows(docs, toxic.select("doc_id").distinct(), id_col, text_col, keep=False)

@@ -228,6 +228,18 @@ def test_similar_fingerprints_equal_all_pairs(spark):
     assert len(want) > 10 and got == pytest.approx(want)
 
 
+def test_filters_decide_by_row_where_ids_are_null_or_repeated(spark):
+    # Made-up documents: an insult and a benchmark item beside clean texts under the same ids.
+    rng = random.Random(4)
+    prose = lambda n: " ".join("".join(rng.choice("bcdfglmnrst") + rng.choice("aeiou") for _ in range(3)) for _ in range(n))
+    item, clean = prose(20), [(i, prose(60)) for i in (None, None, None, 7, 7)]
+    df = spark.createDataFrame([*clean, (None, "you stupid worthless idiot"), (7, f"{prose(9)} {item}")], "doc_id long, text string")
+    model = toxicity.learn(df.limit(0), spark.createDataFrame([], "doc_id long, toxic int"))
+    kept = simhash.drop_near_duplicates(toxicity.drop_toxic(df, model))
+    kept = decontaminate.drop_contaminated(kept, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert collections.Counter(map(tuple, kept.collect())) == collections.Counter(clean)
+
+
 def test_pipeline_keeps_clean_documents_once(spark, scratch):
     import corpus_pipeline
 
