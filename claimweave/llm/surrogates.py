@@ -25,10 +25,15 @@ PATTERNS = {
     "account": r"(?<![A-Za-z0-9])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
     "card": r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)",
     "security": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "phone": r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]\d{3,4}(?!\d)",
+    # Groups of three and four digits, groups of two, a long last group, and international numbers without separators.
+    "phone": (r"(?<![\d+])(?:(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}"
+              r"|(?:\+\d{1,3}[ .-]?(?:\(0\))?\d|0\d)(?:[ .-]\d{2}){4}"
+              r"|\+\d{1,3}[ .-]\(?\d{2,5}\)?[ ./-]\d{5,8}|\+\d{8,15})(?!\d)"),
     "name": rf"(?<!\p{{L}})(?:{_MALE}|{_FEMALE})\.? \p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?",
 }
 ANY_ENTITY = "|".join(f"(?:{p})" for p in PATTERNS.values())
+# Country code of a phone number: what stands before a separator, or else by the numbering plan.
+_COUNTRY = (r"^\+(?:\d{1,3}(?!\d)|[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})")
 # Texts without a digit, a mail sign or a title hold no entity.
 _SIGN = rf"[0-9@]|(?:{_MALE}|{_FEMALE})\.? "
 # Given names by script and gender.
@@ -88,7 +93,7 @@ def surrogate(entity: Column, key: str, attempt: Column) -> Column:
     address = F.concat_ws(".", F.lit("10"), *((_number(digest, i) % 256).cast("string") for i in range(3)))
     domain = F.concat(F.lit("."), F.substring_index(entity, ".", -1))
     email = F.concat(_scrambled(F.left(entity, F.length(entity) - F.length(domain)), key, [again, entity]), domain)
-    country = F.length(F.regexp_extract(entity, r"^\+\d+", 0))
+    country = F.length(F.regexp_extract(entity, _COUNTRY, 0))
     kinds = {"email": email, "address": address, "token": hexadecimal,
              "account": _scrambled(entity, key, [again, entity], 2), "card": _scrambled(entity, key, [again, entity], 1),
              "security": _scrambled(entity, key, [again, entity]),

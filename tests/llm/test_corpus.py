@@ -195,6 +195,18 @@ def test_surrogates_keep_kind_and_reference(spark, none):
     assert surrogates.replace_entities(none, "k").count() == 0
 
 
+def test_phone_numbers_of_many_forms_are_replaced(spark):
+    # Made-up phone numbers.
+    numbers = ["+33612345678", "+15551234567", "06 12 34 56 78", "(555)123-4567", "+49 30 1234567", "+33 6 12 34 56 78",
+               "+1 (017) 555-7713"]
+    df = spark.createDataFrame([(i, f"Call {n} 12 times.") for i, n in enumerate(numbers)], "doc_id long, text string")
+    got = {r["doc_id"]: r for r in surrogates.replace_entities(df, "key").collect()}
+    for i, (number, code) in enumerate(zip(numbers, ["+33", "+1", "", "", "+49 ", "+33 ", "+1 "])):
+        text = got[i]["text"]
+        assert got[i]["n_entities"] == 1 and number not in text and text.startswith(f"Call {code}")
+        assert text.endswith(" 12 times.") and len(text) == len(f"Call {number} 12 times.")
+
+
 def test_likeness_of_fingerprints(docs, none):
     found = docs.select("doc_id", spotsigs.signatures(F.col("text")).alias("f"))
     pairs = found.alias("x").join(found.alias("y")).select(F.col("x.f").alias("a"), F.col("y.f").alias("b"),
