@@ -65,6 +65,16 @@ def test_approximate_search_recall(spark):
     assert N.approx_neighbors(many, items, n_probe=1).count() == 1500
 
 
+def test_approximate_search_holds_its_recall_without_clusters(spark):
+    # Made-up vectors in all directions, the hardest to search by cluster.
+    rows = [(f"w{i:04d}", v.tolist()) for i, v in enumerate(np.random.default_rng(3).normal(size=(5000, 32)))]
+    _, items = as_tables(spark, rows, 5)
+    queries, _ = as_tables(spark, rows[::10], 5)
+    answers = lambda df: {(r["qid"], r["iid"]) for r in df.collect()}
+    want = answers(N.exact_neighbors(queries, items))
+    assert len(answers(N.approx_neighbors(queries, items)) & want) >= 0.92 * len(want)
+
+
 def test_synonyms_of_one_word(spark, vectors):
     table = spark.createDataFrame([("m1", w, v) for w, v in vectors],
                                   "model_name string, word string, vector array<float>")
