@@ -3,9 +3,10 @@
 A source whose target is r times its size contributes floor(r) whole copies of
 every document, and each document once more with probability r - floor(r).
 The extra documents are those that rank first by random odds divided by
-inclusion odds, taken while the source's words stay within its target, and one
-more that fills the rest best: a sample of fixed size, whatever the sizes of
-its documents.
+inclusion odds, taken while the source's words stay within its target.  One
+that does not fit is passed over, in further passes down the ranking until none
+fits any more; then one more is taken if that comes nearer to the target: a
+sample of fixed size, whatever the sizes of its documents.
 """
 
 from __future__ import annotations
@@ -59,6 +60,27 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, total_s
                     F.least("cap", F.coalesce(F.col("weight") * F.col("level"), F.col("cap"))).alias("target")))
 
 
+# Documents that are not taken yet and fit by themselves.
+_OPEN = "part > 0 and not fits and size <= gap"
+
+
+def _take_in_order(ranked: DataFrame) -> DataFrame:
+    """Mark as fitting the first open documents of each source, up to one that exceeds its gap."""
+    is_open = F.expr(_OPEN)
+    bands = ranked.filter(is_open).groupBy("source", "band").agg(F.sum("size").alias("band_size"))
+    before = Window.partitionBy("source").orderBy("band").rowsBetween(Window.unboundedPreceding, -1)
+    bands = bands.select(F.col("source").alias("band_source"), F.col("band").alias("band_no"),
+                         F.coalesce(F.sum("band_size").over(before), F.lit(0)).alias("band_start"))
+    placed = ranked.join(bands, ranked["source"].eqNullSafe(bands["band_source"])
+                         & (ranked["band"] == bands["band_no"]), "left")
+    inside = (Window.partitionBy("source", "band").orderBy("rank", "doc_id", "size")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    end = F.col("band_start") + F.sum(F.when(is_open, F.col("size")).otherwise(0)).over(inside)
+    return (placed.withColumn("end", end)
+            .withColumn("fits", F.col("fits") | (is_open & F.coalesce(F.col("end") <= F.col("gap"), F.lit(False))))
+            .drop("end", "band_source", "band_no", "band_start"))
+
+
 def mix_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
                weights: Sequence[float] = WEIGHTS, total_share: float = TOTAL_SHARE,
                max_copies: float = MAX_COPIES, seed: int = 0) -> DataFrame:
@@ -87,21 +109,15 @@ def mix_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                                              F.lit(0.0)))
               # Equal inclusion odds in a source keep the order of u, which is spread evenly.
               .withColumn("band", F.floor(F.col("u") * RANK_BANDS).cast("int")))
-    bands = ranked.groupBy("source", "band").agg(F.sum("size").alias("band_size"))
-    before = Window.partitionBy("source").orderBy("band").rowsBetween(Window.unboundedPreceding, -1)
-    bands = bands.select(F.col("source").alias("band_source"), F.col("band").alias("band_no"), "band_size",
-                         F.coalesce(F.sum("band_size").over(before), F.lit(0)).alias("band_start"))
-    ranked = ranked.join(bands, ranked["source"].eqNullSafe(bands["band_source"])
-                         & (ranked["band"] == bands["band_no"]))
-    inside = (Window.partitionBy("source", "band").orderBy("rank", "doc_id", "size")
-              .rowsBetween(Window.unboundedPreceding, -1))
-    start = F.col("band_start") + F.coalesce(F.sum("size").over(inside), F.lit(0))
-    ranked = ranked.withColumn("fits", (F.col("part") > 0) & (start + F.col("size") <= F.col("missing")))
-    # What the ranked documents leave open is closed by the further document that comes nearest to it.
-    gaps = (ranked.filter("part > 0").groupBy(F.col("source").alias("gap_source"))
-            .agg(F.first("missing").alias("missing"), F.sum(F.when(F.col("fits"), F.col("size"))).alias("filled"))
-            .select("gap_source", (F.col("missing") - F.coalesce("filled", F.lit(0))).alias("gap")))
-    ranked = ranked.join(gaps, ranked["source"].eqNullSafe(gaps["gap_source"]), "left")
+    ranked = checkpointed(ranked.select("source", "doc_id", "size", "source_size", "target", "whole", "part", "missing",
+                                        "rank", "band", F.lit(False).alias("fits"), F.col("missing").alias("gap")))
+    while not ranked.filter(_OPEN).isEmpty():
+        ranked = checkpointed(_take_in_order(ranked))
+        filled = (ranked.groupBy(F.col("source").alias("filled_source"))
+                  .agg(F.sum(F.when(F.col("fits"), F.col("size"))).alias("filled")))
+        ranked = (ranked.join(filled, ranked["source"].eqNullSafe(filled["filled_source"])).drop("filled_source", "gap")
+                  .withColumn("gap", F.col("missing") - F.coalesce("filled", F.lit(0))).drop("filled"))
+    # What is left open is closed by the further document that comes nearest to it.
     misses = F.abs(F.col("gap") - F.col("size"))
     last = (ranked.filter(~F.col("fits") & (F.col("part") > 0) & (misses < F.col("gap")))
             .groupBy(F.col("source").alias("last_source"))

@@ -116,6 +116,15 @@ def test_mix_comes_near_its_targets(docs, none):
     assert mixing.mix_documents(docs).columns == docs.columns
 
 
+def test_a_very_long_document_leaves_its_place_to_short_ones(spark):
+    # Made-up sizes: half of all words are wanted, and one document alone has more than a third.
+    df = spark.createDataFrame([(i, "w " * (6000 if i == 0 else 10), "s") for i in range(1000)],
+                               "doc_id long, text string, source string")
+    for seed in range(3):
+        got = mixing.mix_copies(df, total_share=0.5, seed=seed).collect()
+        assert abs(sum(r["size"] * r["copies"] for r in got) - got[0]["target"]) <= 10
+
+
 def test_new_shard_takes_rows_only_for_itself(docs, none):
     placed = sharding.assign_shards(docs, 5, grown_col="grown")
     assert placed.filter("grown <> shard and grown <> 5").count() == 0
