@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimweave.llm import decontaminate, lines, mixing, quality, repeats, sharding, simhash, surrogates, toxicity
+from claimweave.llm import (decontaminate, lines, mixing, quality, repeats, sharding, simhash, surrogates, toxicity,
+                            url_filter)
 from claimweave.llm.labelled import fold_of
 from claimweave.session import read_table
 
@@ -87,3 +88,8 @@ def personal_data_replaced(spark: SparkSession, folder: str) -> DataFrame:
     """
     key = spark.conf.get("claimweave.surrogates.key", "claimweave")
     return surrogates.replace_entities(read_table(spark, folder, "documents"), key)
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """``(page_id, host, path, rule, verdict, score)``: whether each page's URL is allowed or blocked, and by what."""
+    return url_filter.filter_urls(read_table(spark, folder, "pages"), url_filter.learn(url_filter.labelled_urls(spark)))
