@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 from collections.abc import Callable
 from functools import partial
 
@@ -13,6 +14,8 @@ from claimweave.functions import text as T
 from claimweave.operators import embeddings as E
 from claimweave.operators import extraction as X
 from claimweave.operators import neighbors as N
+from claimweave.operators import skipgram as S
+from claimweave.operators import synonym_index as SI
 from claimweave.plans import archives as AR
 from claimweave.plans import patents as P
 from claimweave.session import read_table, scratch_path, spread
@@ -57,6 +60,18 @@ def train_and_save(sentences: DataFrame, model_root: str, now: dt.datetime | Non
     return E.model_vectors(E.load_model(path))
 
 
+def train_large_corpus(sentences: DataFrame, model_root: str, now: dt.datetime | None = None, **training) -> DataFrame:
+    """Train with :func:`~claimweave.operators.skipgram.skipgram_vectors` and store the vectors as a table.
+
+    For vocabularies whose vectors outgrow one machine.  The table is named
+    like any other model, by its local save time under ``model_root``; an
+    existing one is an error, never overwritten.
+    """
+    path = os.path.join(model_root, E.model_name(now))
+    S.skipgram_vectors(X.persisted(sentences.select("tokens")), **training).write.parquet(path)
+    return sentences.sparkSession.read.parquet(path)
+
+
 def embeddings_of_files(files: DataFrame, model_root: str, **training) -> DataFrame:
     """Train on the unfiltered claim tokens of a ``(source_file, xml)`` table
     (tolerant extraction), save under ``model_root``, return the stored vectors."""
@@ -120,6 +135,17 @@ def approx_synonyms(spark: SparkSession, folder: str) -> DataFrame:
     return E.answer_requests(resolved, vectors, approximate=True)
 
 
+def synonym_index(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """The ten nearest words of every word of every stored model, from an index that is kept at ``path``.
+
+    Only models that the index lacks are searched.  Without a path a new index
+    is built below the shared checkpoint folder.
+    """
+    path = path or scratch_path(spark, "synonym-index")
+    SI.update_index(word_vectors(spark, folder), path)
+    return SI.read_index(spark, path)
+
+
 def similar_patents(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """About the ``k`` most similar other files per file, by document vector."""
     return _similar_files(spark, folder, k, N.approx_neighbors)
