@@ -24,6 +24,9 @@ from claimweave.operators.weighting import term_frequencies
 WORD2VEC_DEFAULTS = dict(vectorSize=100, minCount=5, windowSize=5, maxIter=1, stepSize=0.025,
                          numPartitions=1, maxSentenceLength=1000, seed=42)
 
+# Words a task trains on when the number of tasks follows the size of the corpus.
+TRAINING_WORDS_PER_TASK = 1_000_000
+
 MODEL_PREFIX = "w2v_"
 MODEL_TIME_FORMAT = "%Y-%m-%d-%H.%M.%S"
 MODEL_NAME_PATTERN = r"^w2v_(\d{4}-\d{2}-\d{2}-\d{2}\.\d{2}\.\d{2})$"
@@ -40,6 +43,12 @@ def vocabulary_counts(sentences: DataFrame, tokens: str = "tokens", min_count: i
     return counts.filter(F.col("count") >= min_count)
 
 
+def training_partitions(sentences: DataFrame, tokens: str = "tokens") -> int:
+    """Tasks to train with: one for every ``TRAINING_WORDS_PER_TASK`` words, at least one."""
+    words = sentences.agg(F.sum(F.greatest(F.size(tokens), F.lit(0)))).first()[0] or 0
+    return max(1, -(-words // TRAINING_WORDS_PER_TASK))
+
+
 def train_word_vectors(sentences: DataFrame, tokens: str = "tokens", **params) -> Word2VecModel:
     """Skip-gram Word2Vec on one sentence per row; fails if no word is frequent enough."""
     settings = {**WORD2VEC_DEFAULTS, **params}
@@ -74,14 +83,16 @@ def document_vectors(docs: DataFrame, keys: list[str], vectors: DataFrame, token
     divided by the number of all tokens (unknown ones too); the zero vector
     when no token is known; a vector shorter than the longest counts as ending
     in zeros.  Tokens are counted within each document first,
-    so a frequent word contributes one row per document.  The per-document
+    so a frequent word contributes one row per document.  Of a word that
+    ``vectors`` holds more than once, one copy counts.  The per-document
     sum is one hash aggregation with a ``sum`` per dimension: fixed-width
     buffers, combined map-side before the shuffle.
     """
     dim = vectors.select(F.max(F.size("vector"))).first()[0] or 0
     sized = docs.select(*keys, tokens, F.size(tokens).alias("_n"))
     counts = term_frequencies(sized, keys + ["_n"], tokens, keep_empty=True)
-    table = vectors.select(F.col("word").alias("term"), F.col("vector").cast("array<double>").alias("_v"))
+    table = (vectors.select(F.col("word").alias("term"), F.col("vector").cast("array<double>").alias("_v"))
+             .dropDuplicates(["term"]))
     joined = counts.join(table, "term", "left")
     sums = [F.sum(F.coalesce(F.get("_v", F.lit(i)) * F.col("tf"), F.lit(0.0))).alias(f"_s{i}") for i in range(dim)]
     summed = joined.groupBy(*keys, "_n").agg(*sums) if dim else joined.select(*keys, "_n").distinct()
@@ -108,7 +119,7 @@ def synonyms(vectors: DataFrame, word: str, k: int = DEFAULT_K, model: str | Non
 
     ``vectors`` is ``(model_name, word, vector)``; ``model`` defaults to the
     latest.  The word is looked up exactly as given; an unknown model or word
-    raises.  The one query vector is fetched and enters the plan as a literal,
+    raises.  A word that is stored more than once is listed once.  The one query vector is fetched and enters the plan as a literal,
     every other word is scored next to its data, and the top k is a bounded
     ``TakeOrderedAndProject``.
     """
@@ -120,7 +131,7 @@ def synonyms(vectors: DataFrame, word: str, k: int = DEFAULT_K, model: str | Non
     if not found:
         raise ValueError(f"word {word!r} not in model {name!r}")
     query = F.array(*[F.lit(float(x)) for x in found[0]["vector"]])
-    scored = (own.filter(F.col("word") != F.lit(word))
+    scored = (own.filter(F.col("word") != F.lit(word)).dropDuplicates(["word"])
               .select("word", cosine(F.col("vector").cast("array<double>"), query).alias("similarity")))
     return scored.orderBy(F.desc("similarity"), F.asc("word")).limit(k)
 
@@ -168,9 +179,9 @@ def answer_requests(resolved: DataFrame, vectors: DataFrame, approximate: bool =
     wanted = ok.groupBy(F.col("model").alias("part"), F.col("word").alias("qid")).agg(
         F.max("k").cast("int").alias("k"))
     table = vectors.select(F.col("model_name").alias("part"), F.col("word").alias("iid"),
-                           F.col("vector").cast("array<double>").alias("ivec"))
+                           F.col("vector").cast("array<double>").alias("ivec")).dropDuplicates(["part", "iid"])
     queries = wanted.join(table.withColumnRenamed("iid", "qid").withColumnRenamed("ivec", "qvec"),
-                          ["part", "qid"]).dropDuplicates(["part", "qid"])
+                          ["part", "qid"])
     if keep_queries:
         queries = X.persisted(queries)
     # One row per saved model, so the vectors are not shuffled by model name.

@@ -54,8 +54,11 @@ def embedding_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
 def train_and_save(sentences: DataFrame, model_root: str, now: dt.datetime | None = None, **training) -> DataFrame:
     """Train on ``sentences``, save under ``model_root``, and return the saved
     model's vectors as read back from storage.  ``training`` overrides
-    settings; ``numPartitions`` spreads the work over tasks."""
-    model = E.train_word_vectors(X.persisted(sentences.select("tokens")), **training)
+    settings; the number of tasks follows the size of the corpus unless
+    ``numPartitions`` is given."""
+    sentences = X.persisted(sentences.select("tokens"))
+    training = {"numPartitions": E.training_partitions(sentences), **training}
+    model = E.train_word_vectors(sentences, **training)
     path = E.save_model(model, model_root, now)
     return E.model_vectors(E.load_model(path))
 
@@ -88,7 +91,8 @@ def synonyms_from_model(spark: SparkSession, path: str, word: str, k: int = E.DE
 
 
 def train_claim_embeddings(spark: SparkSession, folder: str) -> DataFrame:
-    return train_and_save(claim_sentences(spark, folder), scratch_path(spark, "models"))
+    """Vectors of the claim words, trained in one task so that they do not depend on the size of the cluster."""
+    return train_and_save(claim_sentences(spark, folder), scratch_path(spark, "models"), numPartitions=1)
 
 
 def archive_embeddings(spark: SparkSession, folder: str) -> DataFrame:

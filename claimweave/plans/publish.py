@@ -20,7 +20,7 @@ from claimweave.plans.archives import RECORD_KEYS, archives
 from claimweave.plans.patents import documents_of_files
 from claimweave.session import scratch_path
 from claimweave.sources import archives as A
-from claimweave.sources.files import DEFAULT_NAME_PATTERN, read_archive_folder, read_patent_folder
+from claimweave.sources.files import DEFAULT_NAME_PATTERN, name_matches, read_patent_folder
 
 FEATURES = ("quarantine", "vocabulary", "weights", "feature_vectors")
 
@@ -54,27 +54,27 @@ def publish_patent_files(spark: SparkSession, glob: str, output: str, now: dt.da
     return folder
 
 
-def publish_archives(archive_table: DataFrame, output: str, model_root: str, pattern: str = DEFAULT_NAME_PATTERN,
-                     now: dt.datetime | None = None, **training) -> DataFrame:
-    """Store records, features and an embedding model; ``(output, n_rows)`` says how much of each.
+def publish_records(named: DataFrame, output: str, model_root: str, now: dt.datetime | None = None,
+                    **training) -> DataFrame:
+    """Store named records, features and an embedding model; ``(output, n_rows)`` says how much of each.
 
     Records go to ``output/records``, where they replace those of the same
-    archives and leave others alone.  The model is trained on all records,
-    with ``training`` passed on (``numPartitions`` spreads it over tasks), and
-    saved under ``model_root`` by its time.  Fails if no token is frequent
+    archives and leave others alone.  The model is trained on all records, in
+    as many tasks as their size asks for unless ``training`` says otherwise,
+    and saved under ``model_root`` by its time.  Fails if no token is frequent
     enough to train on.
     """
-    spark, now = archive_table.sparkSession, now or dt.datetime.now()
+    spark, now = named.sparkSession, now or dt.datetime.now()
     records_path, folder = os.path.join(output, "records"), run_folder(output, now)
-    A.write_records(A.split_archives(archive_table, pattern), records_path)
-    names = archive_table.select(F.col("file_name").alias("source_file"))
-    records = A.read_records(spark, records_path).join(names, "source_file", "left_semi")
+    A.write_records(named, records_path)
+    records = A.read_records(spark, records_path).join(named.select("source_file").distinct(), "source_file", "left_semi")
 
     parsed = X.persisted(X.parse_patents(A.spread_records(records), RECORD_KEYS, keep=("record_name",)))
     keys = [*RECORD_KEYS, "record_name"]
     good, quarantine = X.strict(parsed, keys)
     store_features(good.select(*keys, T.word_tokens("patent_claims").alias("tokens")), quarantine, keys, folder)
     sentences = X.persisted(X.tolerant(parsed, RECORD_KEYS).select(T.claim_tokens("patent_claims").alias("tokens")))
+    training = {"numPartitions": E.training_partitions(sentences), **training}
     model = E.load_model(E.save_model(E.train_word_vectors(sentences, **training), model_root, now))
 
     counts = [("records", parsed.count())]
@@ -85,9 +85,17 @@ def publish_archives(archive_table: DataFrame, output: str, model_root: str, pat
     return spark.createDataFrame(counts, "output string, n_rows long")
 
 
-def publish_archive_files(spark: SparkSession, glob: str, output: str, model_root: str, **settings) -> DataFrame:
-    """:func:`publish_archives` for the archive files matching ``glob``."""
-    return publish_archives(read_archive_folder(spark, glob), output, model_root, **settings)
+def publish_archives(archive_table: DataFrame, output: str, model_root: str, pattern: str = DEFAULT_NAME_PATTERN,
+                     **settings) -> DataFrame:
+    """:func:`publish_records` for the archives of a ``(file_name, content)`` table whose names match ``pattern``."""
+    return publish_records(A.split_archives(archive_table, pattern), output, model_root, **settings)
+
+
+def publish_archive_files(spark: SparkSession, glob: str, output: str, model_root: str,
+                          pattern: str = DEFAULT_NAME_PATTERN, **settings) -> DataFrame:
+    """:func:`publish_records` for archive files on disk, each read and split by many tasks."""
+    records = A.read_archive_records(spark, glob).filter(name_matches("source_file", pattern))
+    return publish_records(A.name_records(records), output, model_root, **settings)
 
 
 def publish_patent_corpus(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from claimweave.operators import embeddings as E
-from claimweave.plans.publish import FEATURES, publish_archives, publish_patent_files
+from claimweave.plans.publish import FEATURES, publish_archive_files, publish_archives, publish_patent_files
 from claimweave.plans.search import search_documents
 from claimweave.sources.archives import XML_DECLARATION, read_records
 
@@ -38,6 +38,18 @@ def test_published_archives_add_up_and_stay(spark, scratch):
         publish_archives(first, scratch, scratch + "/models", now=dt.datetime(2024, 1, 1), vectorSize=4)
 
 
+def test_archive_files_give_what_the_table_gives(spark, scratch, tmp_path):
+    table = archive(spark, "a.xml", ["pump valve " * 5, "pump\r\nseal", "the of"]).union(archive(spark, "b.txt", ["gear " * 9]))
+    for row in table.collect():
+        (tmp_path / row["file_name"]).write_text(row["content"], newline="")
+    now, settings = dt.datetime(2024, 1, 1), {"vectorSize": 4}
+    a = publish_archives(table, scratch + "/a", scratch + "/a/models", now=now, **settings).collect()
+    b = publish_archive_files(spark, str(tmp_path / "*"), scratch + "/b", scratch + "/b/models", now=now, **settings).collect()
+    assert sorted(a) == sorted(b) and dict(a)["records"] == 4
+    stored = [sorted(map(tuple, read_records(spark, f"{scratch}/{x}/records").collect())) for x in "ab"]
+    assert stored[0] == stored[1]
+
+
 def test_published_files_are_read_back(spark, scratch, tmp_path):
     (tmp_path / "good.xml").write_text(patent(1, "pump pump valve"))
     (tmp_path / "bad.xml").write_text("<p>")
@@ -57,6 +69,24 @@ def vectors(spark):
     return spark.createDataFrame(rows, "model_name string, word string, vector array<float>")
 
 
+def test_repeated_words_count_once(spark, vectors):
+    twice = vectors.union(vectors)
+    assert [r["word"] for r in E.synonyms(twice, "a", 5, "w2v_1").collect()] == ["b", "c"]
+    requests = spark.createDataFrame([(1, "a", "w2v_1", 5)], "request_id long, word string, model_name string, k int")
+    found = E.answer_requests(E.resolve_requests(requests, twice), twice).orderBy("rank").collect()
+    assert [r["word"] for r in found] == ["b", "c"]
+    docs = spark.createDataFrame([(1, ["a", "b"])], "doc int, tokens array<string>")
+    own = twice.filter("model_name = 'w2v_1'").select("word", "vector")
+    assert [round(x, 6) for x in E.document_vectors(docs, ["doc"], own).first()["vector"]] == [1.0, 0.05]
+
+
+def test_training_tasks_follow_the_corpus(spark, monkeypatch):
+    docs = spark.createDataFrame([(["a"] * 7,), (None,), ([],)], "tokens array<string>")
+    assert E.training_partitions(docs) == E.training_partitions(docs.limit(0)) == 1
+    monkeypatch.setattr(E, "TRAINING_WORDS_PER_TASK", 3)
+    assert E.training_partitions(docs) == 3
+
+
 def test_search_sums_similar_words(spark, vectors):
     requests = spark.createDataFrame([(1, "a", None, None), (2, "a", None, None), (3, None, None, 5),
                                       (4, "zz", None, 5), (5, "a", None, 0)],
