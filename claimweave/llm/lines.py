@@ -2,9 +2,10 @@
 
 Lines within ``max_edits`` edits are found by segments: of a line cut into
 ``max_edits + 1`` segments, at least one stands unchanged in any line that
-near.  Every line registers its segments, and looks up the pieces of its own
-text where a segment of a line as long or slightly shorter could stand.  Lines
-that meet are compared by edit distance within a band of ``max_edits``.
+near.  Every line registers the pieces of its text where a segment of a line as
+long or slightly shorter could stand, its own segments among them.  Lines that
+meet are compared by how often common letters occur, which many edits change,
+and then by edit distance within a band of ``max_edits``.
 """
 
 from __future__ import annotations
@@ -15,6 +16,9 @@ from pyspark.sql import functions as F
 MAX_EDITS = 2
 # Two edits in a shorter line often make another one: a further date, number or name.
 MIN_CHARS = 30
+# Frequent letters whose counts tell lines apart.
+PROFILE_LETTERS = "ainors"
+PROFILE_BITS = 4 * len(PROFILE_LETTERS)
 
 
 def _segment(chars: Column, number: int, segments: int) -> tuple[Column, Column]:
@@ -25,20 +29,26 @@ def _segment(chars: Column, number: int, segments: int) -> tuple[Column, Column]
     return start.cast("int"), (short + (first_longer <= number).cast("int")).cast("int")
 
 
-def segment_keys(line: Column, chars: Column, max_edits: int) -> Column:
-    """Keys under which a line registers: one for each segment."""
-    keys = []
-    for number in range(max_edits + 1):
-        start, length = _segment(chars, number, max_edits + 1)
-        keys.append(F.xxhash64(F.lit(number), chars, F.substring(line, start, length)))
-    return F.array(*keys)
+def letter_profile(line: Column) -> Column:
+    """24 bits of which an edit changes two at most: how often six letters occur, modulo 16.
+
+    The remainders are written in Gray code, where neighbours differ in one bit.
+    """
+    profile = F.lit(0)
+    for letter in PROFILE_LETTERS:
+        count = (F.octet_length(line) - F.octet_length(F.replace(line, F.lit(letter)))).bitwiseAND(F.lit(15))
+        profile = F.shiftleft(profile, 4).bitwiseOR(count.bitwiseXOR(F.shiftright(count, 1)))
+    return profile.cast("long")
 
 
-def lookup_keys(line: Column, chars: Column, max_edits: int) -> Column:
-    """Keys under which a line looks for lines as long or up to ``max_edits`` characters shorter.
+def segment_keys(line: Column, chars: Column, profile: Column, max_edits: int) -> Column:
+    """Keys under which a line meets lines as long or up to ``max_edits`` characters shorter.
 
-    A segment has moved by no more than the edits before it, and the edits
-    after it must make up the rest of the difference in length.
+    One for each place where a segment of such a line can stand: a segment has
+    moved by no more than the edits before it, and the edits after it must make
+    up the rest of the difference in length.  A key holds a hash of the segment
+    in its upper bits, whether it is the line's own segment in its own place,
+    and the line's profile in the lowest bits.
     """
     keys = []
     for shorter in range(max_edits + 1):
@@ -47,21 +57,30 @@ def lookup_keys(line: Column, chars: Column, max_edits: int) -> Column:
             start, length = _segment(other, number, max_edits + 1)
             after = max_edits - number
             for shift in range(max(-number, shorter - after), min(number, shorter + after) + 1):
-                keys.append(F.xxhash64(F.lit(number), other, F.substring(line, start + shift, length)))
+                hashed = F.xxhash64(F.lit(number), other, F.substring(line, start + shift, length))
+                own = 0 if shorter or shift else 1 << PROFILE_BITS
+                keys.append(F.shiftleft(F.shiftright(hashed, PROFILE_BITS + 1), PROFILE_BITS + 1)
+                            .bitwiseOR(F.lit(own).cast("long")).bitwiseOR(profile))
     return F.array(*keys)
 
 
 def near_pairs(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     """``(a, b)`` hashes of lines that share a segment and so may be within ``max_edits`` edits.
 
-    ``lines`` holds ``(line_hash, line)``, each different line once.
+    ``lines`` holds ``(line_hash, line)``, each different line once.  Lines
+    that meet in one's own segment go on if their profiles are near enough, so
+    long lines with one segment in common and more edits elsewhere do not.
     """
-    line, chars = F.col("line"), F.char_length("line")
-    registered = lines.select(F.explode(segment_keys(line, chars, max_edits)).alias("key"),
-                              F.col("line_hash").alias("a"))
-    looking = lines.select(F.explode(lookup_keys(line, chars, max_edits)).alias("key"),
-                           F.col("line_hash").alias("b"))
-    return registered.join(looking, "key").filter("a <> b").select("a", "b").distinct()
+    # Length and profile are columns of their own, so that they are not taken anew for every key.
+    known = lines.select("line_hash", "line", F.char_length("line").alias("chars"), letter_profile(F.col("line")).alias("profile"))
+    keyed = known.select("line_hash", F.explode(segment_keys(F.col("line"), F.col("chars"), F.col("profile"), max_edits)).alias("key"))
+    a, b = keyed.alias("a"), keyed.alias("b")
+    own, profile = F.lit(1 << PROFILE_BITS), F.lit((1 << PROFILE_BITS) - 1)
+    meet = ((F.shiftright("a.key", PROFILE_BITS + 1) == F.shiftright("b.key", PROFILE_BITS + 1))
+            & (F.col("a.line_hash") < F.col("b.line_hash"))
+            & (F.col("a.key").bitwiseOR(F.col("b.key")).bitwiseAND(own) != 0)
+            & (F.bit_count(F.col("a.key").bitwiseXOR(F.col("b.key")).bitwiseAND(profile)) <= 2 * max_edits))
+    return a.join(b, meet).select(F.col("a.line_hash").alias("a"), F.col("b.line_hash").alias("b")).distinct()
 
 
 def _without(lines: Column | str, gone: Column | str) -> Column:
