@@ -23,6 +23,7 @@ without namespaces, so a default namespace hides every element.
 
 from __future__ import annotations
 
+import re
 import xml.etree.ElementTree as ET
 from xml.parsers import expat
 
@@ -44,6 +45,10 @@ EXTRACTION_TYPE = T.StructType([
 
 NAME_TAGS = ("country", "doc-number")
 CLAIM_TAG = "claim"
+CLAIM_NUMBER = re.compile("[0-9]+")
+CLAIM_MENTION = re.compile(r"(?<!\w)[Cc][Ll][Aa][Ii][Mm]\s+([0-9]+)")
+LINK_TYPE = T.ArrayType(T.StructType([
+    T.StructField(name, T.IntegerType()) for name in ("claim_number", "depends_on", "root_claim", "depth")]))
 
 
 class ExternalEntityError(ValueError):
@@ -110,6 +115,41 @@ def extract_one(xml: str | None, separator: str = "") -> tuple:
     return (outcome, name, name_error, separator.join(claims), len(claims), None)
 
 
+def claim_links(xml: str | None) -> list[tuple[int, int | None, int, int]] | None:
+    """``(number, depends_on, root, depth)`` of each numbered claim, lowest number first.
+
+    A claim depends on the first lower-numbered claim of the document that its
+    text mentions.  Of claims with the same number the first counts.  Null for
+    a document that does not parse.
+    """
+    if xml is None or xml.strip(WHITESPACE) == "":
+        return None
+    try:
+        root = parse_document(xml)
+    except (ET.ParseError, ExternalEntityError):
+        return None
+    texts: dict[int, str] = {}
+    for element in root.iter(CLAIM_TAG):
+        number = element.get("num", "")
+        if CLAIM_NUMBER.fullmatch(number):
+            texts.setdefault(int(number), "".join(element.itertext()))
+    links: dict[int, tuple[int, int | None, int, int]] = {}
+    for number in sorted(texts):
+        mentioned = (int(m) for m in CLAIM_MENTION.findall(texts[number]))
+        # Lower numbers are settled already, so a chain takes one step however long it is.
+        earlier = next((m for m in mentioned if m in links), None)
+        links[number] = (number, None, number, 0) if earlier is None else (
+            number, earlier, links[earlier][2], links[earlier][3] + 1)
+    return list(links.values())
+
+
+@F.pandas_udf(LINK_TYPE)
+def linked_claims(xml: pd.Series) -> pd.Series:
+    """:func:`claim_links` of a column of documents."""
+    names = LINK_TYPE.elementType.fieldNames()
+    return xml.map(lambda x: [dict(zip(names, link)) for link in claim_links(x) or []])
+
+
 def _extract_series(xml: pd.Series, separator: str) -> pd.DataFrame:
     rows = [extract_one(x, separator) for x in xml]
     return pd.DataFrame(rows, columns=EXTRACTION_TYPE.fieldNames()).astype({"n_claims": "Int32"})

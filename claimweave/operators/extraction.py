@@ -13,7 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimweave.functions.xml import extract_patent, tolerant_error
+from claimweave.functions.xml import extract_patent, linked_claims, tolerant_error
 
 STRICT_OUTCOMES = ("ok", "no_claims")
 
@@ -71,6 +71,16 @@ def strict(parsed: DataFrame, keys: Sequence[str] = ("source_file",)) -> tuple[D
     return good, bad
 
 
+def claim_dependencies(files: DataFrame, keys: Sequence[str] = ("source_file",), xml: str = "xml") -> DataFrame:
+    """``(keys..., claim_number, depends_on, root_claim, depth)``: how the claims of each document build on one another.
+
+    ``depends_on`` is null for a claim that stands alone; ``root_claim`` is the
+    claim that following it leads to, in ``depth`` steps.  Documents that do
+    not parse, or have no numbered claims, give no rows.
+    """
+    return files.select(*keys, F.inline(linked_claims(F.col(xml))))
+
+
 def outcome_counts(parsed: DataFrame) -> DataFrame:
     """``(outcome, n_files, share)`` for each outcome that occurs.
 

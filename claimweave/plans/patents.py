@@ -45,6 +45,11 @@ def extract_claims(spark: SparkSession, folder: str) -> DataFrame:
     return good
 
 
+def claim_dependencies(spark: SparkSession, folder: str) -> DataFrame:
+    """Which claims of each patent file stand alone, and which refine an earlier one."""
+    return X.claim_dependencies(spread(patent_files(spark, folder).select("source_file", "xml")))
+
+
 def extract_patents_tolerant(spark: SparkSession, folder: str) -> DataFrame:
     return X.tolerant(parsed_files(spark, folder))
 

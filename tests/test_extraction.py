@@ -100,3 +100,21 @@ def test_declared_encodings_do_not_matter_for_decoded_text():
         xml = (f'<?xml version="1.0" encoding="{encoding}"?><p><country>DE</country><doc-number>1</doc-number>'
                "<claim>für</claim></p>")
         assert extract_one(xml)[:2] == ("ok", "DE1") and extract_one(xml)[3] == "für"
+
+
+def numbered(*claims):
+    return "<p>" + "".join(f'<claim num="{n}"><claim-text>{text}</claim-text></claim>' for n, text in claims) + "</p>"
+
+
+def test_claims_are_followed_to_their_root(spark):
+    chain = numbered(*[(f"{n:05}", f"{n}. The pump of claim {n - 1}, blue.") for n in range(1, 701)])
+    odd = numbered(("1", "A pump."), ("2", "As in claim 3, CLAIM\n<b>1</b> or claim 9"), ("03", "Like claims 1 and reclaim 1"),
+                   ("4", "Of Claim 2"), ("4", "Of claim 1"), ("x", "Of claim 1"), ("", "none"), ("6", "In claim 5 and claim 04."))
+    texts = {"chain": chain, "odd": odd, "copy": odd, "broken": odd[:-4], "empty": "", "none": "<p/>", "null": None}
+    files = spark.createDataFrame(list(texts.items()), "source_file string, xml string")
+    got = {}
+    for name, *row in X.claim_dependencies(files).collect():
+        got.setdefault(name, []).append(tuple(row))
+    want = [(1, None, 1, 0), (2, 1, 1, 1), (3, None, 3, 0), (4, 2, 1, 2), (6, 4, 1, 3)]
+    assert sorted(got) == ["chain", "copy", "odd"] and sorted(got["odd"]) == sorted(got["copy"]) == want
+    assert sorted(got["chain"]) == [(n, n - 1 or None, 1, n - 1) for n in range(1, 701)]
