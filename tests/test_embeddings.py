@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -48,6 +49,25 @@ def test_exact_search_equals_brute_force_across_blocks(spark, vectors):
         assert all(math.isclose(a, b, abs_tol=1e-12) for (_, a), (_, b) in zip(found[q], want[q]))
 
 
+def test_exact_search_sends_each_vector_to_few_cells():
+    for n in (200_000, 1_000_000):
+        blocks, chunks = N.grid(n, n)
+        assert max(blocks, chunks) <= 16 and blocks * chunks >= 49
+
+
+def test_cell_with_many_copies_keeps_the_first_ids():
+    # Made-up vectors: one value 3,000 times, and others around it.
+    rng = np.random.default_rng(2)
+    rows = [(f"c{i:04d}", np.ones(8)) for i in range(3000)] + [(f"x{i:04d}", rng.normal(size=8)) for i in range(9000)]
+    items = pd.DataFrame({"part": "", "iid": [i for i, _ in rows], "ivec": [v for _, v in rows]})
+    asked = [rows[0], rows[2999], rows[3000], rows[11_999]]
+    queries = pd.DataFrame({"part": "", "qid": [i for i, _ in asked], "qvec": [v for _, v in asked], "k": [3, 4, 5, 0]})
+    got = N.score_cell(queries, items).groupby("qid")["iid"].agg(list).to_dict()
+    want = brute_force(asked[2:3], rows, 5)
+    assert got == {"c0000": ["c0001", "c0002", "c0003"], "c2999": ["c0000", "c0001", "c0002", "c0003"],
+                   "x0000": [i for i, _ in want["x0000"]]}
+
+
 def test_approximate_search_recall(spark):
     # Made-up vectors around 40 centres; one query asks for more than its clusters hold.
     rng = np.random.default_rng(11)
