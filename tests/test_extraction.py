@@ -1,8 +1,11 @@
 """Patent extraction: names, claims and failures, on made-up XML documents."""
 
+import tracemalloc
+
+import pyarrow as pa
 import pytest
 
-from claimweave.functions.xml import extract_one
+from claimweave.functions.xml import _extract_array, extract_one
 from claimweave.operators import extraction as X
 
 
@@ -94,7 +97,7 @@ def test_outcome_counts(spark):
 
 
 def test_declared_encodings_do_not_matter_for_decoded_text():
-    from claimweave.functions.xml import extract_one
+    from claimweave.functions.xml import _extract_array, extract_one
 
     for encoding in ("ISO-8859-1", "UTF-16", "Shift_JIS", "no-such-encoding"):
         xml = (f'<?xml version="1.0" encoding="{encoding}"?><p><country>DE</country><doc-number>1</doc-number>'
@@ -118,3 +121,15 @@ def test_claims_are_followed_to_their_root(spark):
     want = [(1, None, 1, 0), (2, 1, 1, 1), (3, None, 3, 0), (4, 2, 1, 2), (6, 4, 1, 3)]
     assert sorted(got) == ["chain", "copy", "odd"] and sorted(got["odd"]) == sorted(got["copy"]) == want
     assert sorted(got["chain"]) == [(n, n - 1 or None, 1, n - 1) for n in range(1, 701)]
+
+
+def test_a_batch_is_parsed_a_few_documents_at_a_time():
+    # Made-up documents of 20 kB, 40 MB together.
+    xml = pa.array([f"<p><country>US</country><doc-number>{n}</doc-number><claim>{'word ' * 4000}</claim></p>" for n in range(2000)])
+    tracemalloc.start()
+    parsed = _extract_array(xml, "")
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 15e6
+    assert len(parsed) == 2000 and parsed[1999]["patent_name"].as_py() == "US1999"
+    assert len(_extract_array(pa.array([], pa.string()), "")) == 0
