@@ -170,3 +170,15 @@ def test_search_when_a_cell_holds_only_the_query(spark):
         got = found.collect()
         assert all(r["iid"] != r["qid"] for r in got)
         assert {r["qid"] for r in got} <= {w for w, _ in rows}
+
+
+def test_document_vectors_leave_one_sum_for_each_document(spark, capsys, monkeypatch):
+    docs = spark.createDataFrame([(1, ["a", "b", "a", "x"]), (2, ["b"]), (3, [])], "doc_id long, tokens array<string>")
+    table = spark.createDataFrame([("a", [1.0, 2.0]), ("b", [4.0, 0.0])], "word string, vector array<double>")
+    want = {1: [1.5, 1.0], 2: [4.0, 0.0], 3: [0.0, 0.0]}
+    together = E.document_vectors(docs, ["doc_id"], table)
+    together.explain()
+    assert "BroadcastHashJoin" in capsys.readouterr().out
+    monkeypatch.setattr(E, "BROADCAST_NUMBERS", 3)
+    for found in (together, E.document_vectors(docs, ["doc_id"], table)):
+        assert {r["doc_id"]: r["vector"] for r in found.collect()} == want
