@@ -85,6 +85,22 @@ def test_approximate_search_recall(spark):
     assert N.approx_neighbors(many, items, n_probe=1).count() == 1500
 
 
+def test_approximate_search_fits_its_clusters_on_some_items(spark, monkeypatch):
+    # Made-up vectors around 20 centres.
+    from pyspark.ml.clustering import KMeans
+
+    rng, fitted, fit = np.random.default_rng(4), [], KMeans.fit
+    monkeypatch.setattr(KMeans, "fit", lambda self, df, *more: fitted.append(df.count()) or fit(self, df, *more))
+    monkeypatch.setattr(N, "FITTED_PER_CLUSTER", 4)
+    centres = rng.normal(size=(20, 16))
+    rows = [(f"w{i:04d}", (centres[i % 20] + 0.4 * rng.normal(size=16)).tolist()) for i in range(2000)]
+    queries, items = as_tables(spark, rows, 5)
+    want = brute_force(rows[::20], rows, 5)
+    got = [r for r in N.approx_neighbors(queries, items).collect() if r["qid"] in want]
+    assert 0 < fitted[0] <= 600
+    assert sum(r["iid"] in {i for i, _ in want[r["qid"]]} for r in got) >= 0.9 * 5 * len(want)
+
+
 def test_approximate_search_holds_its_recall_without_clusters(spark):
     # Made-up vectors in all directions, the hardest to search by cluster.
     rows = [(f"w{i:04d}", v.tolist()) for i, v in enumerate(np.random.default_rng(3).normal(size=(5000, 32)))]
