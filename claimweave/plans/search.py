@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from claimweave.operators import embeddings as E
 from claimweave.operators import extraction as X
-from claimweave.operators.ranking import top_k_per_group
+from claimweave.operators.retrieval import best_documents
 from claimweave.plans.embeddings import synonym_requests, word_vectors
 from claimweave.plans.patents import patent_tfidf
 
@@ -26,13 +26,9 @@ def search_documents(requests: DataFrame, vectors: DataFrame, weights: DataFrame
     searches = X.persisted(requests.groupBy(*asked).agg(F.min("request_id").alias("search")))
     single = searches.select(F.col("search").alias("request_id"), *asked)
     near = E.answer_requests(X.persisted(E.resolve_requests(single, vectors)), vectors)
-    words = (single.select("request_id", F.col("word").alias("term"), F.lit(1.0).alias("similarity"))
+    words = (single.select(F.col("request_id").alias("search"), F.col("word").alias("term"), F.lit(1.0).alias("similarity"))
              .union(near.filter(F.col("similarity") > 0).select("request_id", "word", "similarity")))
-    scores = (weights.select("source_file", "term", "tfidf").join(words, "term")
-              .groupBy(F.col("request_id").alias("search"), "source_file")
-              .agg(F.round(F.sum(F.col("similarity") * F.col("tfidf")), 9).alias("score"))
-              .filter(F.col("score") > 0))
-    best = top_k_per_group(scores, ["search"], [F.desc("score"), F.asc("source_file")], n)
+    best = best_documents(words, weights, n)
     same = [requests[c].eqNullSafe(searches[c]) for c in asked]
     return (requests.join(searches, same).select("request_id", "search").join(best, "search")
             .select("request_id", F.col("rank").cast("int").alias("rank"), "source_file", "score"))
