@@ -72,3 +72,15 @@ def test_top_terms_rank_by_weight_then_term(spark, corpus):
     best = {r["doc_id"]: r["term"] for r in top}
     assert best[4] == "seal" and best[1] == "pump"
     assert all(r["rank"] == 1 for r in top)
+
+
+def test_vocabulary_reads_the_corpus_once(spark, corpus):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(tokens):
+        read.add(1)
+        return tokens
+
+    counted = corpus.select("doc_id", F.udf(seen, "array<string>").asNondeterministic()("tokens").alias("tokens"))
+    assert W.vocabulary(W.term_frequencies(counted, ["doc_id"])).count() == 5
+    assert read.value == len(DOCS)
