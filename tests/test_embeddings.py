@@ -198,3 +198,19 @@ def test_document_vectors_leave_one_sum_for_each_document(spark, capsys, monkeyp
     monkeypatch.setattr(E, "BROADCAST_NUMBERS", 3)
     for found in (together, E.document_vectors(docs, ["doc_id"], table)):
         assert {r["doc_id"]: r["vector"] for r in found.collect()} == want
+
+
+def test_comparing_models_sends_each_vector_as_it_is_stored_and_by_the_size_of_its_model(spark, monkeypatch):
+    # Made-up vectors: two models of 1,100 words.
+    vectors = spark.range(2200).selectExpr("if(id % 2 = 0, 'm1', 'm2') AS model_name", "string(id div 2) AS word",
+                                           "array(float(cos(id)), float(sin(id))) AS vector")
+    sent, score = [], N._score_cells
+
+    def watched(queries, items, *rest):
+        sent.append(items)
+        return score(queries, items, *rest)
+
+    monkeypatch.setattr(N, "_score_cells", watched)
+    assert E.compare_latest_models(vectors).count() == 1100
+    assert sent[0].schema["ivec"].dataType.elementType.typeName() == "float"
+    assert sent[0].count() == 2 * 2200
