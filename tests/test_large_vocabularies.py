@@ -117,3 +117,19 @@ def test_index_grows_by_model(spark, scratch):
     found = synonym_index.indexed_synonyms(after, requests).collect()
     assert Counter(r["request_id"] for r in found) == {1: 2, 2: 1}
     assert next(r["word"] for r in found if r["request_id"] == 2) == "w6"
+
+
+def test_nearest_words_are_searched_with_vectors_as_they_are_stored(spark, monkeypatch):
+    from claimweave.operators import neighbors, synonym_index
+
+    # Made-up vectors.
+    words = spark.range(30).selectExpr("string(id) AS word", "array(float(cos(id)), float(sin(id))) AS vector")
+    searched, search = [], neighbors.exact_neighbors
+
+    def watched(queries, items, **settings):
+        searched.append(items.schema["ivec"].dataType.elementType.typeName())
+        return search(queries, items, **settings)
+
+    monkeypatch.setattr(neighbors, "exact_neighbors", watched)
+    assert synonym_index.nearest_words(words, k=3).count() == 90
+    assert searched == ["float"]
