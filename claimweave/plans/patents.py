@@ -1,6 +1,6 @@
 """Queries over single-record patent files ``(source_file, modified_at, xml)``.
 
-Extraction parses each file once (one Arrow-batched UDF); the strict
+Extraction parses each file once (one Python UDF); the strict
 documents are kept for the several branches of the TF-IDF plan (document
 count, vocabulary, weights), so no file is parsed twice.
 """

@@ -46,7 +46,7 @@ def start_patent_extraction(spark: SparkSession, landing: str, output: str, chec
                             interval: str | None = None) -> StreamingQuery:
     """Extract ``(source_file, patent_name, patent_claims, error)`` from arriving patent files.
 
-    Each file is parsed once by the Arrow-batched parser; a file that fails
+    Each file is parsed once by the parser; a file that fails
     keeps its row with empty fields and the reason in ``error``.
     """
     stream = read_folder_stream(spark, landing, PATENT_FILE_SCHEMA, max_files_per_trigger)

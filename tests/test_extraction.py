@@ -133,3 +133,12 @@ def test_a_batch_is_parsed_a_few_documents_at_a_time():
     assert peak < 15e6
     assert len(parsed) == 2000 and parsed[1999]["patent_name"].as_py() == "US1999"
     assert len(_extract_array(pa.array([], pa.string()), "")) == 0
+
+
+def test_documents_reach_the_parser_a_few_at_a_time(spark, capsys):
+    files = spark.createDataFrame([("a", patent()), ("b", None)], "source_file string, xml string")
+    for table in (X.parse_patents(files), X.claim_dependencies(files)):
+        table.explain()
+        plan = capsys.readouterr().out
+        assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
+    assert [r["parsed"]["outcome"] for r in X.parse_patents(files).orderBy("source_file").collect()] == ["ok", "empty"]
