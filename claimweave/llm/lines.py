@@ -17,8 +17,8 @@ MAX_EDITS = 2
 # Two edits in a shorter line often make another one: a further date, number or name.
 MIN_CHARS = 30
 # Frequent letters whose counts tell lines apart.
-PROFILE_LETTERS = "ainors"
-PROFILE_BITS = 4 * len(PROFILE_LETTERS)
+PROFILE_LETTERS = "etaoinsrhldc"
+PROFILE_BITS = 2 * len(PROFILE_LETTERS)
 
 
 def _segment(chars: Column, number: int, segments: int) -> tuple[Column, Column]:
@@ -30,14 +30,14 @@ def _segment(chars: Column, number: int, segments: int) -> tuple[Column, Column]
 
 
 def letter_profile(line: Column) -> Column:
-    """24 bits of which an edit changes two at most: how often six letters occur, modulo 16.
+    """24 bits of which an edit changes two at most: how often twelve letters occur, modulo 4.
 
     The remainders are written in Gray code, where neighbours differ in one bit.
     """
     profile = F.lit(0)
     for letter in PROFILE_LETTERS:
-        count = (F.octet_length(line) - F.octet_length(F.replace(line, F.lit(letter)))).bitwiseAND(F.lit(15))
-        profile = F.shiftleft(profile, 4).bitwiseOR(count.bitwiseXOR(F.shiftright(count, 1)))
+        count = (F.octet_length(line) - F.octet_length(F.replace(line, F.lit(letter)))).bitwiseAND(F.lit(3))
+        profile = F.shiftleft(profile, 2).bitwiseOR(count.bitwiseXOR(F.shiftright(count, 1)))
     return profile.cast("long")
 
 

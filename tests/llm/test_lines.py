@@ -54,3 +54,16 @@ def test_long_lines_with_one_common_part_are_not_paired(spark):
     table = spark.createDataFrame([(i, t[:400].ljust(400, "x")) for i, t in enumerate(texts)], "line_hash long, line string")
     assert lines.near_pairs(table).count() < 0.01 * 300 * 299 / 2
     assert table.select(lines.letter_profile(F.col("line"))).distinct().count() > 290
+
+
+def test_variants_with_more_edits_are_not_paired(spark):
+    # Made-up variants of one line, each with five letters replaced in its last two thirds.
+    rng, texts = random.Random(4), []
+    base = "".join(rng.choice("etaoinsrhldcum") for _ in range(150))
+    for _ in range(300):
+        letters = list(base)
+        for at in rng.sample(range(50, 150), 5):
+            letters[at] = rng.choice("etaoinsrhldcum")
+        texts.append("".join(letters))
+    table = spark.createDataFrame(list(enumerate(texts)), "line_hash long, line string")
+    assert lines.near_pairs(table).count() < 0.2 * 300 * 299 / 2
